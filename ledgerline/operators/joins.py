@@ -1,0 +1,18 @@
+"""Join helpers: broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow (key-only or few-column) table that may be broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when ``n_rows`` (a counted size) is within ``limit``.
+
+    Beyond the limit the join stays a shuffle join, which adaptive execution
+    may still turn into a broadcast once it sees real sizes.
+    """
+    return F.broadcast(df) if n_rows <= limit else df
