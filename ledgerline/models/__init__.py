@@ -1 +1 @@
-"""models."""
+"""Per-class classifiers: logistic regression and random forests."""

@@ -16,3 +16,16 @@ def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LI
     may still turn into a broadcast once it sees real sizes.
     """
     return F.broadcast(df) if n_rows <= limit else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    Iterative learners pass over the same table many times; a table read from
+    one small file would otherwise keep every pass in one task.  Tables that
+    already have enough partitions are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
