@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.joins import spread_partitions
+
+# Tables that grow with the data; the others are small fixed catalogs.
+GROWING_TABLES = ("budget_lines", "holdout_lines", "budget_uploads", "predictions")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
     Parquet scans prune columns and push filters down, so callers select and
-    filter after reading and Catalyst moves the work into the scan.
+    filter after reading and Catalyst moves the work into the scan.  A
+    growing table whose files give fewer splits than there are cores (one
+    small file, say) is spread round-robin over the cores, so the CPU-heavy
+    text and label work is not left to a single task; a table that already
+    has enough splits is read as it is.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_partitions(df) if name in GROWING_TABLES else df
 
 
 def budget_lines(spark: SparkSession, data_dir: str) -> DataFrame:

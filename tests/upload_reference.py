@@ -15,7 +15,7 @@ from ledgerline.sources.uploads import HOLDOUT_COLUMNS, MISSING_MARKERS, TRAIN_C
 
 
 def records(body: str):
-    text = body[1:] if body.startswith("﻿") else body
+    text = body[1:] if body.startswith("\ufeff") else body
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     return rows[0], rows[1:]
 
