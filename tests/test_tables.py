@@ -102,3 +102,35 @@ def test_log_loss_by_hand(spark):
     assert math.isclose(row["log_loss"], expected, rel_tol=1e-9)
     assert math.isclose(row["log_loss"], 0.474280, abs_tol=1e-6)
     assert row["n_lines"] == 2
+
+
+# A made-up awkward CSV file for the test: markers, doubled quotes, a quoted
+# comma and a quoted line break, and a blank key header.
+AWKWARD_CSV = ',a,n\n7,NA,1.5\n8,"x ""q"", y",\n9,"l1\nl2",N/A\n'
+
+
+def test_csv_scan_and_sink_round_trip(spark, scratch_dir):
+    from ledgerline.sources.csv_files import csv_scan, csv_scan_keyed, csv_sink
+
+    path = scratch_dir + "/awkward.csv"
+    with open(path, "w") as fh:
+        fh.write(AWKWARD_CSV)
+    df = csv_scan_keyed(spark, path, key="row_id")
+    assert dict(df.dtypes) == {"row_id": "bigint", "a": "string", "n": "double"}
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [(7, None, 1.5), (8, 'x "q", y', None), (9, "l1\nl2", None)]
+    csv_sink(df, scratch_dir + "/out")
+    back = csv_scan(spark, scratch_dir + "/out")
+    assert sorted(tuple(r) for r in back.collect()) == got
+
+
+def test_alignment_rejects_unmatched_keys(spark):
+    from ledgerline.operators.columns import align_features_labels
+
+    x = spark.createDataFrame([(1, 0.5), (2, 1.5)], "line_id long, fte double")
+    y = spark.createDataFrame([(1, "a"), (2, "b")], "line_id long, label string")
+    assert align_features_labels(x, y).count() == 2
+    with pytest.raises(ValueError):
+        align_features_labels(x, y.where("line_id = 1"))
+    with pytest.raises(ValueError):
+        align_features_labels(x.union(x), y)
