@@ -1,0 +1,93 @@
+"""Pipeline stages: stateless table functions and the fitted feature pipeline.
+
+``TableFunction`` turns any DataFrame -> DataFrame function into a
+``pyspark.ml`` stage.  ``feature_pipeline`` declares the feature steps as an
+MLlib ``Pipeline``: a SQL stage that builds each line's tokens, ``Imputer``
+for the numbers (training means), ``SortedVocabulary`` for the uncapped
+code-point-ordered vocabulary, and ``VectorAssembler`` (numbers first, then
+term counts).  Fitting learns the state on training lines only; the fitted
+``PipelineModel`` consists of JVM stages, so it saves and reloads with
+MLlib's own persistence and applies unchanged to new lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.feature import CountVectorizerModel, Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline import schema
+from ledgerline.functions.text import TOKEN_PATTERNS
+from ledgerline.operators.vocabulary import number_sorted
+
+# Largest vocabulary handed to a CountVectorizerModel (held on the driver).
+MAX_PIPELINE_VOCABULARY = 5_000_000
+
+
+class TableFunction(Transformer):
+    """A stateless stage applying ``func`` to the whole DataFrame."""
+
+    def __init__(self, func: Callable[[DataFrame], DataFrame]):
+        super().__init__()
+        self.func = func
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.transform(self.func)
+
+
+def token_stage(
+    text_columns: Sequence[str] = schema.TEXT_COLUMNS, rule: str = "words", output: str = "tokens"
+) -> SQLTransformer:
+    """A saved-able SQL stage adding the tokens of the combined text."""
+    joined = ", ".join(f"coalesce(CAST(`{c}` AS STRING), '')" for c in text_columns)
+    pattern = TOKEN_PATTERNS[rule]
+    return SQLTransformer(
+        statement=(
+            f"SELECT *, regexp_extract_all(lower(concat_ws(' ', {joined})), r'{pattern}', 1) "
+            f"AS `{output}` FROM __THIS__"
+        )
+    )
+
+
+class SortedVocabulary(Estimator, HasInputCol, HasOutputCol):
+    """Fits the uncapped vocabulary of a token column, numbered in code-point order.
+
+    The fitted stage is an MLlib ``CountVectorizerModel`` over that list.
+    """
+
+    def __init__(self, inputCol: str = "tokens", outputCol: str = "counts"):
+        super().__init__()
+        self._set(inputCol=inputCol, outputCol=outputCol)
+
+    def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
+        terms = dataset.select(F.explode(self.getInputCol()).alias("term")).distinct()
+        numbered = number_sorted(terms)
+        size = numbered.count()
+        if size > MAX_PIPELINE_VOCABULARY:
+            raise ValueError(f"vocabulary of {size} terms exceeds {MAX_PIPELINE_VOCABULARY}")
+        ordered = [r["term"] for r in numbered.orderBy("term_id").collect()]
+        return CountVectorizerModel.from_vocabulary(
+            ordered, inputCol=self.getInputCol(), outputCol=self.getOutputCol()
+        )
+
+
+def feature_pipeline(
+    numeric_cols: Sequence[str] = schema.NUMERIC_COLUMNS,
+    text_columns: Sequence[str] = schema.TEXT_COLUMNS,
+    rule: str = "words",
+    output: str = "features",
+) -> Pipeline:
+    """Numbers (mean-filled) then word counts, as one MLlib pipeline."""
+    filled = [f"{c}_filled" for c in numeric_cols]
+    stages = [token_stage(text_columns, rule, "tokens")]
+    if numeric_cols:
+        stages.append(Imputer(strategy="mean", inputCols=list(numeric_cols), outputCols=filled))
+    stages += [
+        SortedVocabulary("tokens", "counts"),
+        VectorAssembler(inputCols=[*filled, "counts"], outputCol=output),
+    ]
+    return Pipeline(stages=stages)
