@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import features, keys, metrics, profile, scoring
+from ledgerline.operators import features, keys, metrics, profile, quality, scoring
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables
 
@@ -106,3 +106,17 @@ def fit_apply_features(
         tables.holdout_lines(spark, data_dir),
         state_path or scratch_path(spark, "feature-state"),
     )
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of a line's content that disagree on a clean label, per label group."""
+    return quality.label_conflicts(
+        tables.budget_lines(spark, data_dir), tables.label_catalog(spark, data_dir)
+    )
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout tokens and lines known to the training vocabulary, per token rule."""
+    return quality.vocabulary_coverage(
+        tables.budget_lines(spark, data_dir), tables.holdout_lines(spark, data_dir)
+    )

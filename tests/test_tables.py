@@ -161,3 +161,12 @@ def test_feature_pipeline_matches_feature_rows(t, scratch_dir):
             assert math.isclose(dense[p], want[p], rel_tol=1e-9)
     stage = TableFunction(lambda df: df.select("line_id"))
     assert stage.transform(holdout).columns == ["line_id"]
+
+
+def test_quality_reports_match_sql(spark):
+    from ledgerline.operators import quality
+
+    assert_same_rows(table_jobs.label_conflicts(spark, SF_MID), duck(SF_MID, quality.LABEL_CONFLICTS_SQL))
+    assert_same_rows(
+        table_jobs.vocabulary_coverage(spark, SF_MID), duck(SF_MID, quality.VOCABULARY_COVERAGE_SQL)
+    )
