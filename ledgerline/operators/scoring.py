@@ -8,12 +8,12 @@ relational:
   bounded by the label catalog) are read to the driver and applied to every
   line as a literal array, giving each (line, class) its base score without
   a join;
-* term weights are joined to the line's term counts on the term - a
-  broadcast join when the counted weight table is small, a shuffle join
-  otherwise;
+* term weights are joined to each token occurrence where it sits - a
+  broadcast join when the counted weight table is small; a larger table is
+  joined by a shuffle after counting terms per line;
 * base scores and term contributions are summed per (line, class).  A
   line's rows come from one partition, so the partial aggregation yields
-  final sums and the shuffle moves exactly the output rows.
+  final sums and the one shuffle moves exactly the output rows.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from ledgerline import schema
 from ledgerline.functions.labels import CATALOG_LIMIT
 from ledgerline.functions.numeric import fill_sentinel
+from ledgerline.functions.text import combined_text, tokens
 from ledgerline.operators import vocabulary as vocab_ops
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import BROADCAST_ROW_LIMIT
 
 INTERCEPT = "(intercept)"
 
@@ -83,15 +84,19 @@ def sigmoid(z: Column) -> Column:
 
 def score_rows(
     numbers: DataFrame,
-    term_counts: DataFrame | None,
+    term_occurrences: DataFrame | None,
     coefficients: DataFrame,
     numeric_columns: Sequence[str] = schema.NUMERIC_COLUMNS,
     key: str = schema.KEY,
 ) -> DataFrame:
     """(key, class_name, probability) for every line of ``numbers`` and every class.
 
-    ``numbers`` holds (key, numeric columns) already filled; ``term_counts``
-    holds (key, term, n) or is None for number-only models.
+    ``numbers`` holds (key, numeric columns) already filled;
+    ``term_occurrences`` holds one (key, term) row per token occurrence, or
+    is None for number-only models.  With a broadcast weight table each
+    occurrence is joined where it is and summed into the per-(line, class)
+    partial aggregate, so the only shuffle carries the output rows; a weight
+    table too large to broadcast is joined after counting terms per line.
     """
     classes = base_weights(coefficients, numeric_columns)
     class_array = F.array(
@@ -111,13 +116,19 @@ def score_rows(
         key, F.col("c.class_name").alias("class_name"), linear.alias("z")
     )
     parts = base
-    if term_counts is not None:
+    if term_occurrences is not None:
         term_w = coefficients.where(F.col("kind") == "term").select(
             F.col("feature").alias("term"), "class_name", "weight"
         )
         n_term_w = term_w.count()
-        if n_term_w:
-            contrib = term_counts.join(broadcast_if_small(term_w, n_term_w), "term").select(
+        if 0 < n_term_w <= BROADCAST_ROW_LIMIT:
+            contrib = term_occurrences.join(F.broadcast(term_w), "term").select(
+                key, "class_name", F.col("weight").alias("z")
+            )
+            parts = base.unionByName(contrib)
+        elif n_term_w:
+            counted = term_occurrences.groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
+            contrib = counted.join(term_w, "term").select(
                 key, "class_name", (F.col("n") * F.col("weight")).alias("z")
             )
             parts = base.unionByName(contrib)
@@ -128,6 +139,16 @@ def score_rows(
     )
 
 
+def token_occurrences(
+    lines: DataFrame,
+    rule: str = "words",
+    text_columns: Sequence[str] = schema.TEXT_COLUMNS,
+    key: str = schema.KEY,
+) -> DataFrame:
+    """(key, term): one row per token occurrence of each line's combined text."""
+    return lines.select(key, F.explode(tokens(combined_text(text_columns), rule)).alias("term"))
+
+
 def score_with_sentinel(
     lines: DataFrame,
     coefficients: DataFrame,
@@ -136,8 +157,8 @@ def score_with_sentinel(
 ) -> DataFrame:
     """Score lines with numbers filled by the sentinel and word-rule term counts."""
     numbers = lines.select(key, *[fill_sentinel(F.col(c)).alias(c) for c in schema.NUMERIC_COLUMNS])
-    counts = vocab_ops.term_counts(lines, "words", schema.TEXT_COLUMNS, key) if with_terms else None
-    return score_rows(numbers, counts, normalise_coefficients(coefficients), schema.NUMERIC_COLUMNS, key)
+    occurrences = token_occurrences(lines, "words", schema.TEXT_COLUMNS, key) if with_terms else None
+    return score_rows(numbers, occurrences, normalise_coefficients(coefficients), schema.NUMERIC_COLUMNS, key)
 
 
 def predict_probabilities(lines: DataFrame, class_weights: DataFrame, model_id: int = 12) -> DataFrame:
