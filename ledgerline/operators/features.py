@@ -76,10 +76,8 @@ class FeatureState:
             "text_columns": list(self.text_columns),
             "rule": self.rule,
         }
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(os.path.join(path, "meta"))
-        self.vocabulary.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(os.path.join(path, "meta"))
+        self.vocabulary.write.parquet(os.path.join(path, "vocabulary"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> FeatureState:

@@ -16,15 +16,15 @@ from ledgerline.streaming.score import run_holdout_scoring
 def _ingest(spark: SparkSession, data_dir: str, kind: str, output_dir: str | None) -> DataFrame:
     """Parse, keep the latest valid record per key, write table and quarantine.
 
-    The job recomputes from every upload and overwrites its outputs, so a
-    run that stopped part-way is simply run again: nothing is lost or
-    counted twice.
+    The job recomputes from every upload into a folder of its own, so a run
+    that stopped part-way is simply run again into a fresh folder: nothing is
+    lost or counted twice, and no earlier output is touched.
     """
     out = output_dir or scratch_path(spark, f"ingest-{kind}")
     raw = tables.budget_uploads(spark, data_dir)
     checked_kind = raw.where(F.col("kind") == F.lit(kind))
-    uploads.quarantine(checked_kind).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    uploads.ingest(raw, kind).write.mode("overwrite").parquet(os.path.join(out, "table"))
+    uploads.quarantine(checked_kind).write.parquet(os.path.join(out, "quarantine"))
+    uploads.ingest(raw, kind).write.parquet(os.path.join(out, "table"))
     return spark.read.parquet(os.path.join(out, "table"))
 
 

@@ -94,7 +94,7 @@ def csv_scan_keyed(
     return df.withColumnRenamed(first, key)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV parts with a header; quotes are doubled inside quoted fields."""
     df.write.mode(mode).option("header", True).option("escape", '"').option(
         "quoteAll", False

@@ -2,20 +2,18 @@
 
 Uploads are read as a stream; each micro-batch is parsed with the same
 rules as the batch ingest (``sources.uploads``) and upserted into the
-training table:
-
-* the table is Parquet partitioned by a hash bucket of the line key, so a
-  micro-batch rewrites only the buckets its lines fall in (dynamic partition
-  overwrite), never the whole table;
-* the batch's valid records and the touched buckets' current rows are
-  reduced with the winner rule (latest received_at, then upload_id, then
-  record number).  That reduction is a maximum, so it is idempotent and
-  order-free: a late file loses to a newer version already stored, and a
-  micro-batch replayed after a failure rewrites the same rows;
-* the merged rows are checkpointed to the shared checkpoint folder before
-  the overwrite, so the job never reads the files it is replacing;
-* rejected records go to a separate quarantine table, one partition per
-  micro-batch, overwritten on replay.
+training table, merge-on-read:
+
+* every micro-batch appends the winning valid record per line key of that
+  batch to the table's version log (Parquet, one ``batch_id`` partition per
+  micro-batch), and its rejected records to the quarantine; nothing is ever
+  rewritten or deleted;
+* reading the table reduces the log with the winner rule - latest
+  received_at, then upload_id, then record number - in one partially
+  aggregated ``max_by`` per key.  The rule is a maximum, so it does not care
+  in which order batches arrived: a late file loses to a newer version
+  already stored, and a micro-batch replayed after a failure only appends
+  rows equal to ones already there.
 
 The query's checkpoint records which source files were consumed, so a
 stopped query restarts where it left off without losing or repeating files.
@@ -31,83 +29,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import schema
-from ledgerline.session import checkpoint_root
 from ledgerline.sources.uploads import HOLDOUT_COLUMNS, TRAIN_COLUMNS, checked_records, latest_valid
 
 UPLOAD_SCHEMA = (
     "upload_id bigint, district_id bigint, kind string, file_name string, "
     "exported_at timestamp, received_at timestamp, body string"
 )
-DEFAULT_BUCKETS = 64
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds at least one committed bucket partition.
-
-    A dynamic partition overwrite moves finished partitions into place at
-    commit and writes no marker at the root, so the partitions themselves are
-    the evidence; an aborted write leaves only a hidden staging folder.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return False
-    return any(status.getPath().getName().startswith("bucket=") for status in fs.listStatus(root))
+def read_ingested(spark: SparkSession, table_path: str, kind: str = "train") -> DataFrame:
+    """The current table: the winning version of every line key in the log."""
+    columns = TRAIN_COLUMNS if kind == "train" else HOLDOUT_COLUMNS
+    log = spark.read.parquet(os.path.join(table_path, "versions")).withColumn(
+        "reason", F.lit(None).cast("string")
+    )
+    merged = latest_valid(log, columns)
+    return merged.select(schema.KEY, *columns, schema.DISTRICT, "upload_id", "received_at")
 
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current training table written by the streaming ingest."""
-    return spark.read.parquet(table_path).drop("bucket")
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """(upload_id, record_no, reason) of rejected records, once each."""
+    return spark.read.parquet(quarantine_path).select("upload_id", "record_no", "reason").distinct()
 
 
-def upsert_batch(
+def append_batch(
     batch: DataFrame,
     batch_id: int,
     table_path: str,
     quarantine_path: str,
     kind: str = "train",
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge one micro-batch of upload rows into the table at ``table_path``."""
-    spark = batch.sparkSession
+    """Append one micro-batch's winners to the version log and its rejects to the quarantine."""
     columns = TRAIN_COLUMNS if kind == "train" else HOLDOUT_COLUMNS
     checked = checked_records(batch.where(F.col("kind") == F.lit(kind)), columns).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
+        tag = F.lit(int(batch_id)).alias("batch_id")
         (
             checked.where(F.col("reason").isNotNull())
-            .select("upload_id", "record_no", "reason", F.lit(int(batch_id)).alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .select("upload_id", "record_no", "reason", tag)
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(quarantine_path)
         )
-        bucket = F.pmod(F.xxhash64(F.col(schema.KEY)), F.lit(n_buckets)).cast("int")
-        fresh = checked.where(F.col("reason").isNull()).select(
-            schema.KEY, *columns, schema.DISTRICT, "upload_id", "received_at", "record_no", "reason"
+        # Winners within the batch; record_no keeps ties inside one file decided.
+        valid = checked.where(F.col("reason").isNull())
+        out_cols = [*columns, schema.DISTRICT, "upload_id", "received_at", "record_no"]
+        winners = valid.groupBy(schema.KEY).agg(
+            F.max_by(F.struct(*out_cols), F.struct("received_at", "upload_id", "record_no")).alias("w")
+        )
+        (
+            winners.select(schema.KEY, *[F.col(f"w.{c}").alias(c) for c in out_cols], tag)
+            .write.mode("append")
+            .partitionBy("batch_id")
+            .parquet(os.path.join(table_path, "versions"))
         )
-        touched = [r[0] for r in fresh.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
-            return
-        candidates = fresh
-        if _table_exists(spark, table_path):
-            stored = (
-                spark.read.parquet(table_path)
-                .where(F.col("bucket").isin(touched))
-                .drop("bucket")
-                .withColumn("record_no", F.lit(0))
-                .withColumn("reason", F.lit(None).cast("string"))
-            )
-            candidates = fresh.unionByName(stored.select(*fresh.columns))
-        merged = latest_valid(candidates, columns).withColumn("bucket", bucket)
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(table_path)
     finally:
         checked.unpersist()
 
@@ -119,7 +96,6 @@ def start_upload_ingest(
     checkpoint_path: str,
     kind: str = "train",
     available_now: bool = True,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start the streaming ingest of ``uploads`` (a streaming DataFrame).
 
@@ -127,7 +103,7 @@ def start_upload_ingest(
     otherwise it keeps polling for new files.
     """
     writer = uploads.writeStream.foreachBatch(
-        lambda df, epoch: upsert_batch(df, epoch, table_path, quarantine_path, kind, n_buckets)
+        lambda df, epoch: append_batch(df, epoch, table_path, quarantine_path, kind)
     ).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -164,4 +140,4 @@ def run_upload_ingest(
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
-    return read_ingested(spark, table_path)
+    return read_ingested(spark, table_path, kind)

@@ -1,11 +1,12 @@
 """Continuous scoring of arriving holdout lines with a stored logistic model.
 
 Lines arrive as a stream; the coefficient table is static.  Each micro-batch
-is scored with the relational scorer (``operators.scoring``) and written to
-its own ``batch_id`` partition of the output table with a dynamic partition
-overwrite, so a micro-batch replayed after a failure replaces its own rows
-instead of adding them twice.  The query checkpoint records consumed files,
-so a restart neither skips nor repeats lines.
+is scored with the relational scorer (``operators.scoring``) and appended to
+the probability table under its own ``batch_id`` partition; nothing is
+rewritten.  A micro-batch replayed after a failure appends rows equal to the
+ones already there, and reading the table keeps one row per (line, class).
+The query checkpoint records consumed files, so a restart neither skips nor
+repeats lines.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ def score_batch(batch: DataFrame, batch_id: int, weights: DataFrame, table_path:
     (
         score_with_sentinel(batch, weights)
         .withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("batch_id")
         .parquet(table_path)
     )
@@ -79,4 +79,13 @@ def run_holdout_scoring(
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(table_path).select(schema.KEY, "class_name", "probability")
+    return read_probabilities(spark, table_path)
+
+
+def read_probabilities(spark: SparkSession, table_path: str) -> DataFrame:
+    """(line_id, class_name, probability), one row per line and class."""
+    return (
+        spark.read.parquet(table_path)
+        .select(schema.KEY, "class_name", "probability")
+        .dropDuplicates([schema.KEY, "class_name"])
+    )

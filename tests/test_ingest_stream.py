@@ -86,10 +86,14 @@ def test_stream_ingest_survives_restart_and_late_files(spark):
         if g == 2:
             S.run_upload_ingest(spark, f"{land}/part*.parquet", work, "train", files_per_batch=1)
     streamed = S.run_upload_ingest(spark, f"{land}/part*.parquet", work, "train", files_per_batch=1)
+    # A micro-batch replayed after a failure appends the same rows again.
+    S.append_batch(up.where(F.col("_g") == 3).drop("_g"), 99, os.path.join(work, "table"),
+                   os.path.join(work, "quarantine"))
+    streamed = S.read_ingested(spark, os.path.join(work, "table"))
     cols = batch.columns
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
-    quarantined = spark.read.parquet(os.path.join(work, "quarantine")).select("upload_id", "record_no", "reason")
+    quarantined = S.read_quarantine(spark, os.path.join(work, "quarantine"))
     expected_q = U.quarantine(T.budget_uploads(spark, SF_MID).where("kind = 'train'"))
     assert quarantined.exceptAll(expected_q).count() == 0 and expected_q.exceptAll(quarantined).count() == 0
 
