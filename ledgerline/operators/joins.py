@@ -18,6 +18,22 @@ def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LI
     return F.broadcast(df) if n_rows <= limit else df
 
 
+def core_count(spark) -> int:
+    """Task slots of the cluster (the shuffle partition setting when unknown)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_count(df: DataFrame) -> int | None:
+    """Partitions of ``df``'s physical plan, or None where the session cannot tell."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def spread_partitions(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
 
@@ -25,8 +41,9 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     one small file would otherwise keep every pass in one task.  Tables that
     already have enough partitions are left alone (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores = core_count(df.sparkSession)
+    current = partition_count(df)
+    if current is not None and current < cores:
         return df.repartition(cores)
     return df
 
@@ -45,7 +62,9 @@ def size_for_fitting(df: DataFrame, n_rows: int, rows_per_partition: int = FIT_R
     import math
 
     target = max(1, math.ceil(n_rows / rows_per_partition))
-    current = df.rdd.getNumPartitions()
+    current = partition_count(df)
+    if current is None:
+        return df
     if current > target:
         return df.coalesce(target)
     if current < target:
