@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-import upload_reference as R
+import plain_csv_reading as R
 from conftest import DATA_ROOT, SF_MID
 from ledgerline.operators import scoring
 from ledgerline.sources import tables as T
