@@ -67,3 +67,8 @@ def stream_score_holdout(
         work_dir or scratch_path(spark, "stream-score"),
         model_id,
     )
+
+
+def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload: records, rejects, days from export to arrival, and resent copies."""
+    return uploads.upload_audit(tables.budget_uploads(spark, data_dir))

@@ -164,3 +164,46 @@ def ingest(uploads: DataFrame, kind: str) -> DataFrame:
     table = latest_valid(checked_records(chosen, columns), columns)
     order = [schema.KEY, *columns, schema.DISTRICT, "upload_id", "received_at"]
     return table.select(*order)
+
+
+def upload_audit(uploads: DataFrame) -> DataFrame:
+    """One row per upload: record and reject counts, lateness, and what it resends.
+
+    ``resend_of`` is the earliest-received upload (smallest upload_id on ties)
+    with an identical body received before this one, or null.  Bodies are
+    compared by a 64-bit hash first and by content within a hash group, so a
+    group of copies costs one partially aggregated pass, never pairs.
+    """
+    meta = uploads.select(
+        "upload_id", "district_id", "kind", "exported_at", "received_at",
+        F.xxhash64("body").alias("_h"), F.md5("body").alias("_md5"),
+    )
+    counts = (
+        checked_records(uploads, TRAIN_COLUMNS)
+        .groupBy("upload_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("n_records"),
+            F.count_if(F.col("reason").isNotNull()).cast("long").alias("n_rejected"),
+        )
+    )
+    first = meta.groupBy("_h", "_md5").agg(
+        F.min_by(F.struct("upload_id", "received_at"), F.struct("received_at", "upload_id")).alias("_first")
+    )
+    audited = (
+        meta.join(first, ["_h", "_md5"])
+        .join(counts, "upload_id", "left")
+        .select(
+            "upload_id",
+            "district_id",
+            "kind",
+            F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
+            F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected"),
+            (
+                (F.unix_micros("received_at") - F.unix_micros("exported_at")).cast("double") / F.lit(86_400e6)
+            ).alias("lateness_days"),
+            F.when(F.col("_first.upload_id") != F.col("upload_id"), F.col("_first.upload_id")).alias(
+                "resend_of"
+            ),
+        )
+    )
+    return audited

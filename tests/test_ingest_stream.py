@@ -115,3 +115,21 @@ def test_stream_scoring_equals_batch_scoring(spark):
     assert joined.count() == expected.count()
     worst = joined.select(F.max(F.abs(F.col("s.probability") - F.col("e.probability")))).first()[0]
     assert worst <= 1e-12
+
+
+@pytest.mark.parametrize("data_dir", [SF_MID, ODD])
+def test_upload_audit_matches_plain_python(spark, data_dir):
+    up = T.budget_uploads(spark, data_dir)
+    rows = sorted((r.asDict() for r in up.collect()), key=lambda r: (r["received_at"], r["upload_id"]))
+    got = {r["upload_id"]: r.asDict() for r in U.upload_audit(up).collect()}
+    assert len(got) == len(rows)
+    seen = {}
+    for r in rows:
+        header, records = R.records(r["body"])
+        rejected = sum(1 for u, *_rest in R.checked([r], ()) if _rest[3] is not None)
+        g = got[r["upload_id"]]
+        assert g["n_records"] == len(records) and g["n_rejected"] == rejected
+        late = (r["received_at"] - r["exported_at"]).total_seconds() / 86400
+        assert math.isclose(g["lateness_days"], late, rel_tol=1e-9, abs_tol=1e-9)
+        assert g["resend_of"] == seen.get(r["body"])
+        seen.setdefault(r["body"], r["upload_id"])
