@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only when its size is known to be small."""
+"""Table layout: broadcast sides of a counted size, and partitions sized for the work."""
 
 from __future__ import annotations
 

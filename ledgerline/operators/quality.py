@@ -21,7 +21,7 @@ from ledgerline.functions.labels import clean_labels, load_catalog
 from ledgerline.functions.numeric import missing_as_null
 from ledgerline.functions.text import TOKEN_RULES, combined_text, tokens
 from ledgerline.operators import vocabulary as vocab_ops
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.layout import broadcast_if_small
 from ledgerline.operators.labels import CLEAN_LINE_CLASSES_SQL
 
 MISSING = "(missing)"

@@ -28,7 +28,7 @@ from ledgerline.functions.labels import CATALOG_LIMIT
 from ledgerline.functions.numeric import fill_sentinel
 from ledgerline.functions.text import combined_text, tokens
 from ledgerline.operators import vocabulary as vocab_ops
-from ledgerline.operators.joins import BROADCAST_ROW_LIMIT
+from ledgerline.operators.layout import BROADCAST_ROW_LIMIT
 
 INTERCEPT = "(intercept)"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schema
 from ledgerline.functions.text import TOKEN_RULES, combined_text, tokens
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.layout import broadcast_if_small
 from ledgerline.session import checkpoint_root
 
 

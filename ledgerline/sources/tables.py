@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.joins import spread_partitions
+from ledgerline.operators.layout import spread_partitions
 
 # Tables that grow with the data; the others are small fixed catalogs.
 GROWING_TABLES = ("budget_lines", "holdout_lines", "budget_uploads", "predictions")
