@@ -75,11 +75,11 @@ def clean_labels(
     return df.withColumns({g: clean_label(F.col(g), catalog.values.get(g, ())) for g in groups})
 
 
-def class_array(groups: Sequence[str] = schema.LABEL_COLUMNS) -> Column:
-    """Sorted array of the class names a row carries, from clean label columns.
+def class_array(catalog: Catalog, groups: Sequence[str] = schema.LABEL_COLUMNS) -> Column:
+    """Sorted array of the class names a row carries, from its raw label columns.
 
     This is the row of the 0/1 indicator matrix, written sparsely: at most
     one class per group, empty when every label is missing.
     """
-    names = F.array(*[F.concat(F.lit(f"{g}_"), F.col(g)) for g in groups])
-    return F.array_sort(F.filter(names, lambda x: x.isNotNull()))
+    names = [F.concat(F.lit(f"{g}_"), clean_label(F.col(g), catalog.values.get(g, ()))) for g in groups]
+    return F.array_sort(F.filter(F.array(*names), lambda x: x.isNotNull()))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schema
-from ledgerline.functions.labels import Catalog, class_array, clean_label, clean_labels, fold, load_catalog
+from ledgerline.functions.labels import Catalog, class_array, clean_label, fold, load_catalog
 
 
 def with_classes(
@@ -23,8 +23,7 @@ def with_classes(
     key: str = schema.KEY,
 ) -> DataFrame:
     """(key, classes): the sorted class names each line carries."""
-    cleaned = clean_labels(lines.select(key, *groups), catalog, groups)
-    return cleaned.select(key, class_array(groups).alias("classes"))
+    return lines.select(key, class_array(catalog, groups).alias("classes"))
 
 
 def class_counts(labelled: DataFrame) -> DataFrame:
