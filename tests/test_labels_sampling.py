@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import warnings
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF_MID, assert_same_rows, duck
+from conftest import DATA_ROOT, SF_MID, assert_same_rows, duck
 from ledgerline.operators import labels as L
 from ledgerline.operators import sampling as S
 from ledgerline.sources import tables as T
@@ -145,3 +146,17 @@ def test_histogram_path_selects_exact_size(spark, monkeypatch):
     chosen = {r[0] for r in keyed.where(pred).select("line_id").collect()}
     brute = {r[0] for r in keyed.orderBy("_p", "line_id").limit(1234).select("line_id").collect()}
     assert chosen == brute
+
+
+def test_downsampling_job_at_full_size(spark):
+    """40,000 whole lines, every class at least 25 times; too large for small tables."""
+    large = os.path.join(DATA_ROOT, "sf0.1")
+    lines, catalog = T.budget_lines(spark, large), T.label_catalog(spark, large)
+    rows = S.multilabel_sample_rows(lines, catalog)
+    assert rows.columns == lines.columns
+    assert rows.count() == 40000 and rows.select("line_id").distinct().count() == 40000
+    assert rows.exceptAll(lines).count() == 0
+    per_class = L.class_counts(L.with_classes(rows, L.load_catalog(catalog))).collect()
+    assert min(r["n_lines"] for r in per_class) >= 25
+    with pytest.raises(ValueError, match="exceeds"):
+        S.multilabel_sample_rows(T.budget_lines(spark, SF_MID), T.label_catalog(spark, SF_MID))
