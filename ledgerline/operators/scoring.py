@@ -10,7 +10,8 @@ relational:
   a join;
 * term weights are joined to each token occurrence where it sits - a
   broadcast join when the counted weight table is small; a larger table is
-  joined by a shuffle after counting terms per line;
+  joined by a shuffle after counting terms per line, where adaptive
+  execution splits the partition of a hot term;
 * base scores and term contributions are summed per (line, class).  A
   line's rows come from one partition, so the partial aggregation yields
   final sums and the one shuffle moves exactly the output rows.

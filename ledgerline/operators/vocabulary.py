@@ -175,7 +175,9 @@ def bag_of_words(
     """(key, term, term_id, n) for every known term of every line.
 
     Terms outside ``vocabulary`` are ignored; lines without known terms give
-    no rows.  The vocabulary is broadcast only when its counted size is small.
+    no rows.  The vocabulary is broadcast only when its counted size is small;
+    beyond that the join shuffles on the term, and adaptive execution splits
+    the partition of a hot term (a word on a third of all lines) across tasks.
     """
     if vocabulary_size_hint is None:
         vocabulary_size_hint = vocabulary.count()
