@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,18 @@ def _ingest(spark: SparkSession, data_dir: str, kind: str, output_dir: str | Non
     lost or counted twice, and no earlier output is touched.
     """
     out = output_dir or scratch_path(spark, f"ingest-{kind}")
-    raw = tables.budget_uploads(spark, data_dir)
-    checked_kind = raw.where(F.col("kind") == F.lit(kind))
-    uploads.quarantine(checked_kind).write.parquet(os.path.join(out, "quarantine"))
-    uploads.ingest(raw, kind).write.parquet(os.path.join(out, "table"))
+    raw = tables.budget_uploads(spark, data_dir).where(F.col("kind") == F.lit(kind))
+    # Parse each body once; the quarantine and the table both read the result.
+    checked = uploads.checked_records(raw, uploads.kind_columns(kind)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        checked.where(F.col("reason").isNotNull()).select("upload_id", "record_no", "reason").write.parquet(
+            os.path.join(out, "quarantine")
+        )
+        uploads.ingest_checked(checked, kind).write.parquet(os.path.join(out, "table"))
+    finally:
+        checked.unpersist()
     return spark.read.parquet(os.path.join(out, "table"))
 
 

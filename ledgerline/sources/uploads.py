@@ -157,13 +157,22 @@ def latest_valid(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     return winner.select(schema.KEY, *[F.col(f"w.{c}").alias(c) for c in out_cols])
 
 
+def kind_columns(kind: str) -> tuple[str, ...]:
+    """Target columns of uploads of ``kind``: labels only in 'train' files."""
+    return TRAIN_COLUMNS if kind == "train" else HOLDOUT_COLUMNS
+
+
+def ingest_checked(checked: DataFrame, kind: str) -> DataFrame:
+    """Typed lines from already checked records: the latest valid version per key."""
+    columns = kind_columns(kind)
+    table = latest_valid(checked, columns)
+    return table.select(schema.KEY, *columns, schema.DISTRICT, "upload_id", "received_at")
+
+
 def ingest(uploads: DataFrame, kind: str) -> DataFrame:
     """Typed lines of uploads of ``kind`` ('train' or 'holdout'), latest valid version per key."""
-    columns = TRAIN_COLUMNS if kind == "train" else HOLDOUT_COLUMNS
     chosen = uploads.where(F.col("kind") == F.lit(kind))
-    table = latest_valid(checked_records(chosen, columns), columns)
-    order = [schema.KEY, *columns, schema.DISTRICT, "upload_id", "received_at"]
-    return table.select(*order)
+    return ingest_checked(checked_records(chosen, kind_columns(kind)), kind)
 
 
 def upload_audit(uploads: DataFrame) -> DataFrame:

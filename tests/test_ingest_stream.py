@@ -133,3 +133,18 @@ def test_upload_audit_matches_plain_python(spark, data_dir):
         assert math.isclose(g["lateness_days"], late, rel_tol=1e-9, abs_tol=1e-9)
         assert g["resend_of"] == seen.get(r["body"])
         seen.setdefault(r["body"], r["upload_id"])
+
+
+def test_ingest_job_writes_table_and_quarantine(spark, scratch_dir):
+    from ledgerline.plans import ingest_jobs
+
+    out = scratch_dir + "/ingest"
+    table = ingest_jobs.ingest_training_uploads(spark, SF_MID, output_dir=out)
+    up = T.budget_uploads(spark, SF_MID)
+    expected = U.ingest(up, "train")
+    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+    quarantined = spark.read.parquet(out + "/quarantine")
+    expected_q = U.quarantine(up.where("kind = 'train'"))
+    assert quarantined.exceptAll(expected_q).count() == 0 and expected_q.exceptAll(quarantined).count() == 0
+    with pytest.raises(Exception):
+        ingest_jobs.ingest_training_uploads(spark, SF_MID, output_dir=out)
