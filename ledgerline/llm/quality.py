@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.columns import with_text_column
 from ledgerline.llm.words import ALPHANUMERIC, NOT_SPACE, find_words, hash_spans, lower_ascii, text_blocks
 
 WORD_BUCKETS = 1 << 14
@@ -207,19 +208,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     called ``quality_score`` is replaced.  A null or empty text scores as a
     text without words.
     """
-    docs = docs.drop("quality_score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())])
-
-    def scan(batches):
-        for batch in batches:
-            scores = [np.zeros(0)]
-            for _, _, data, bounds in text_blocks(batch.column("text")):
-                entries = _with_bins(*text_inputs(data, bounds), model.edges)
-                scores.append(_logistic(_margins(model, *entries)[0]))
-            columns = [*batch.columns, pa.array(np.concatenate(scores).astype(np.float64))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "quality_score"])
-
-    return docs.mapInArrow(scan, schema)
+
+    def scores(data, bounds):
+        return _logistic(_margins(model, *_with_bins(*text_inputs(data, bounds), model.edges))[0]).astype(np.float64)
+
+    return with_text_column(docs, "quality_score", T.DoubleType(), scores)
 
 
 def _held_out(column: str):

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 2_000_000
 
-_BASE = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
-_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
+INVERSE = pow(BASE, -1, 2**64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -32,7 +32,7 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 _powers: dict[int, np.ndarray] = {}
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0..n-1 modulo 2**64, kept between calls."""
     known = _powers.get(base)
     if known is None or len(known) < n:
@@ -79,6 +79,19 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """Lower-case A-Z and the accented letters of Western European languages.
+
+    In UTF-8 those are two bytes, C3 80 to C3 9E in capitals (C3 97 is the
+    multiplication sign) and 32 more in small letters.
+    """
+    low = _LOWER[data]
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = second[(data[second] <= 0x9E) & (data[second] != 0x97)]
+    low[capital] += 32
+    return low
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the first word of each text.
 
@@ -97,8 +110,8 @@ def find_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tup
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``data[start:end]`` for each span; equal bytes hash alike."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts])
+    np.cumsum(_BYTE_VALUES[data] * powers_of(BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers_of(INVERSE, len(data) + 1)[starts])
 
 
 def hash_runs(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +124,7 @@ def hash_runs(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     runs = np.zeros(n, dtype=np.uint64)
     for k in range(size):
-        runs = runs * np.uint64(_BASE) + words[k : k + n]
+        runs = runs * np.uint64(BASE) + words[k : k + n]
     left = np.repeat(first[1:], np.diff(first))[:n] - np.arange(n)
     at = np.flatnonzero(left >= size)
     return mix(runs[at]), at
