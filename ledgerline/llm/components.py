@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def near_components(links: DataFrame) -> DataFrame:
+    """``node`` and a ``component`` that only linked nodes share, in one pass.
+
+    Each node gets the smallest node within two links.  All nodes around a
+    common one are brought together; those further apart may differ.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    smallest = smallest.withColumn("component", F.least("node", "component"))
+    above = smallest.select(F.col("node").alias("component"), F.col("component").alias("top"))
+    return smallest.join(above, "component").select("node", F.least("component", "top").alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links``.
 
@@ -16,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
-    found = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    found = found.withColumn("component", F.least("node", "component")).checkpoint()
+    found = near_components(links).checkpoint()
     while True:
         of = found.select(F.col("node").alias("b"), F.col("component").alias("near"))
         nearest = both.join(of, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))

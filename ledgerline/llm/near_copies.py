@@ -14,6 +14,7 @@ compared.
 Groups of copies are never expanded into pairs.  Equal sets are one node from
 the start.  In each round a few leaders per block are compared with its other
 members; a block is done once all its members are linked or have been leaders.
+Only then are the components of all links worked out in full.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.components import connected_components
+from ledgerline.llm.components import connected_components, near_components
 from ledgerline.llm.words import NOT_SPACE, lower_ascii, mix, shingle_sets, text_blocks
 from ledgerline.operators.layout import broadcast_if_small
 from ledgerline.session import checkpoint_root
@@ -34,7 +35,7 @@ from ledgerline.session import checkpoint_root
 SKETCH_WORDS = 16  # of 64 bits
 BAND_GROWTH = 1.2
 SCHEMES = 12  # ways to deal shingles over blocks before single shingles are used
-LEADER_GROWTH = 4
+LEADER_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -165,12 +166,12 @@ def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, perc
         undone = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         open_ = labelled.join(undone.filter("low != high").select("key"), "key").checkpoint()
         if open_.isEmpty():
-            return components
+            return connected_components(links)
         # Small components lead: a node without links is done after one round.
         order = Window.partitionBy("key").orderBy("size", "node")
         leaders = (
             open_.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders_per_key).drop("place")
-        ).checkpoint()
+        )
         led = leaders.select("key", F.col("node").alias("leader"), F.col("component").alias("leads"))
         pairs = (
             open_.join(led, "key")
@@ -179,7 +180,7 @@ def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, perc
             .distinct()
         )
         links = links.unionByName(_verify(pairs, sketches, sets, percent)).checkpoint()
-        components = connected_components(links)
+        components = near_components(links).checkpoint()
         members = open_.select("key", "node").join(leaders.select("key", "node"), ["key", "node"], "left_anti")
         leaders_per_key *= LEADER_GROWTH
 
