@@ -130,25 +130,20 @@ def _similar(a, b, percent: int):
     return shared * 100 >= (F.size(a) + F.size(b) - shared) * percent
 
 
-def _verify(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by sketch and then exactly."""
+def _may_be_similar(percent: int):
+    """Whether sizes and parity sketches of two sets allow them to be similar enough."""
+    words = [F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS)]
+    distance = sum(words[1:], words[0])
+    return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
+        distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    )
 
-    def with_both(pairs, table, value):
-        for side in ("a", "b"):
-            named = table.select(F.col("node").alias(side), F.col(value).alias(f"{value}_{side}"))
-            pairs = pairs.join(named, side)
-        return pairs
 
-    distance = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
-    )
-    total = F.col("n_a") + F.col("n_b")
-    near = with_both(with_both(pairs, sketches, "n"), sketches, "sketch").filter(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (distance * (100 + percent) <= total * (100 - percent))
-    )
-    near = near.select("a", "b")
-    return with_both(near, sets, "shingles").filter(_similar(F.col("shingles_a"), F.col("shingles_b"), percent)).select("a", "b")
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    return pairs.filter(_similar(F.col("shingles_a"), F.col("shingles_b"), percent)).select("a", "b")
 
 
 def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -172,14 +167,20 @@ def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, perc
         leaders = (
             open_.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders_per_key).drop("place")
         )
-        led = leaders.select("key", F.col("node").alias("leader"), F.col("component").alias("leads"))
-        pairs = (
-            open_.join(led, "key")
-            .filter("component != leads")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct()
+        # The sketches are compared within the join, so it returns likely pairs only.
+        led = leaders.join(sketches, "node").select(
+            F.col("key").alias("led_key"),
+            F.col("node").alias("leader"),
+            F.col("component").alias("leads"),
+            F.col("n").alias("n_a"),
+            F.col("sketch").alias("sketch_a"),
+        )
+        others = open_.join(sketches, "node").withColumnsRenamed({"n": "n_b", "sketch": "sketch_b"})
+        meet = (F.col("key") == F.col("led_key")) & (F.col("component") != F.col("leads")) & _may_be_similar(percent)
+        pairs = others.join(led, meet).select(
+            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
         )
-        links = links.unionByName(_verify(pairs, sketches, sets, percent)).checkpoint()
+        links = links.unionByName(_verify(pairs.distinct(), sets, percent)).checkpoint()
         components = near_components(links).checkpoint()
         members = open_.select("key", "node").join(leaders.select("key", "node"), ["key", "node"], "left_anti")
         leaders_per_key *= LEADER_GROWTH
