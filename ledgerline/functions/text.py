@@ -47,12 +47,14 @@ def combined_text(columns: Sequence[str] = schema.TEXT_COLUMNS) -> Column:
 def tokens(text: Column, rule: str = "words") -> Column:
     """Tokens of ``text`` under ``rule``, in order, with repeats.
 
-    A null text gives an empty array, never null.
+    A null text gives an empty array, never null.  Letters are lower-cased one by
+    one: ``lower`` alone would look at what surrounds a capital sigma and turn a
+    dotted capital I into two characters.
     """
     if rule not in TOKEN_PATTERNS:
         raise ValueError(f"unknown token rule {rule!r}; expected one of {TOKEN_RULES}")
     return F.regexp_extract_all(
-        F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERNS[rule]), F.lit(1)
+        F.lower(F.translate(F.coalesce(text, F.lit("")), "Σİ", "σi")), F.lit(TOKEN_PATTERNS[rule]), F.lit(1)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import sampling
+from ledgerline.session import scratch_path
 from ledgerline.sources import tables
 
 
@@ -45,8 +46,15 @@ def multilabel_sample_rows(
 def multilabel_split(
     spark: SparkSession, data_dir: str, size: float = 0.2, min_count: int = 5, seed: int = 123
 ) -> DataFrame:
-    """Test/train flag per line; the test side is a label-aware sample."""
-    return sampling.multilabel_split(*_inputs(spark, data_dir), size, min_count, seed)
+    """Write the train and test sides, and return each line's side.
+
+    The test side is a label-aware sample.  Both go to a new folder below the
+    session's checkpoint folder.
+    """
+    split = sampling.multilabel_split(*_inputs(spark, data_dir), size, min_count, seed)
+    folder = scratch_path(spark, "label-aware-split")
+    sampling.write_split(split, f"{folder}/train", f"{folder}/test")
+    return split
 
 
 def split_class_counts(

@@ -51,9 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the setting is missing on a cluster, so that no job silently
     falls back to a machine-local folder there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # A local session is one machine, so a fresh temporary folder is shared
         # by every task; a cluster must name its folder.
@@ -63,7 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a folder that every "
             "executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        # Spark makes a new folder below the root each time this is set.
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

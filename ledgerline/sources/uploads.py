@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 from ledgerline import schema
 
 # One CSV field: quoted (doubled quotes inside), unquoted (no comma or line
-# break, not starting with a quote), or empty.
-FIELD_PATTERN = r'(?:"[^"]*(?:""[^"]*)*"|[^,"\r\n][^,\r\n]*|)'
+# break, not starting with a quote), or empty.  Possessive quantifiers keep no
+# way back, so a record with thousands of quotes or commas needs no deep stack.
+FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n][^,\r\n]*+|)'
 # One record: fields separated by commas, up to a line break outside quotes.
-RECORD_PATTERN = FIELD_PATTERN + r"(?:," + FIELD_PATTERN + r")*"
+RECORD_PATTERN = FIELD_PATTERN + r"(?:," + FIELD_PATTERN + r")*+"
 # A field with its leading comma; the record gets a comma prepended so that
 # every match is non-empty.
 COMMA_FIELD_PATTERN = r"," + "(" + FIELD_PATTERN + ")"

@@ -115,13 +115,13 @@ def test_tiny_sampling_sizes(tiny):
     assert drawn.flag(labelled).where("is_sampled").count() == 4
     with pytest.raises(ValueError):
         S.draw_label_aware(labelled, size=5, min_count=1)
-    with pytest.raises(ValueError, match="enough examples"):
+    with pytest.raises(ValueError, match="lower min_count"):
         S.draw_label_aware(labelled, size=1, min_count=2)
 
 
 def test_non_binary_indicators_rejected(spark):
     df = spark.createDataFrame([(1, 0, 1), (2, 2, 0)], "line_id long, a int, b int")
-    with pytest.raises(ValueError, match="binary"):
+    with pytest.raises(ValueError, match="0 or 1"):
         S.indicators_to_classes(df, ["a", "b"])
     ok = spark.createDataFrame([(1, 0, 1), (2, 1, 0)], "line_id long, a int, b int")
     assert {r["line_id"]: r["classes"] for r in S.indicators_to_classes(ok, ["a", "b"]).collect()} == {
