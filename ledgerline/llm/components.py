@@ -19,6 +19,18 @@ def near_components(links: DataFrame) -> DataFrame:
     return smallest.join(above, "component").select("node", F.least("component", "top").alias("component"))
 
 
+def join_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` with those brought together that ``links`` run between, in one more pass."""
+    between = links
+    for side in ("a", "b"):
+        of = components.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        between = between.join(of, side)
+    between = between.filter("of_a != of_b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+    higher = near_components(between).select(F.col("node").alias("component"), F.col("component").alias("top"))
+    joined = components.join(higher, "component", "left")
+    return joined.select("node", F.coalesce("top", "component").alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links``.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.components import connected_components, near_components
+from ledgerline.llm.components import connected_components, join_components, near_components
 from ledgerline.llm.words import NOT_SPACE, lower_ascii, mix, shingle_sets, text_blocks
 from ledgerline.operators.layout import broadcast_if_small
 from ledgerline.session import checkpoint_root
@@ -181,7 +181,8 @@ def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, perc
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
         )
         links = links.unionByName(_verify(pairs.distinct(), sets, percent)).checkpoint()
-        components = near_components(links).checkpoint()
+        # Links within a component would be verified for nothing in the next round.
+        components = join_components(near_components(links).checkpoint(), links).checkpoint()
         members = open_.select("key", "node").join(leaders.select("key", "node"), ["key", "node"], "left_anti")
         leaders_per_key *= LEADER_GROWTH
 
