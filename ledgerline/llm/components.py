@@ -2,33 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS = 50_000
 
-def near_components(links: DataFrame) -> DataFrame:
-    """``node`` and a ``component`` that only linked nodes share, in one pass.
-
-    Each node gets the smallest node within two links.  All nodes around a
-    common one are brought together; those further apart may differ.
-    """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    smallest = smallest.withColumn("component", F.least("node", "component"))
-    above = smallest.select(F.col("node").alias("component"), F.col("component").alias("top"))
-    return smallest.join(above, "component").select("node", F.least("component", "top").alias("component"))
 
+def saved(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` checkpointed, in as many partitions as its rows are worth, and their number.
 
-def join_components(components: DataFrame, links: DataFrame) -> DataFrame:
-    """``components`` with those brought together that ``links`` run between, in one more pass."""
-    between = links
-    for side in ("a", "b"):
-        of = components.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-        between = between.join(of, side)
-    between = between.filter("of_a != of_b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
-    higher = near_components(between).select(F.col("node").alias("component"), F.col("component").alias("top"))
-    joined = components.join(higher, "component", "left")
-    return joined.select("node", F.coalesce("top", "component").alias("component"))
+    Tables that an iteration works on are often far smaller than its input, and
+    then the number of tasks is what costs time.
+    """
+    done = df.checkpoint()
+    rows = done.count()
+    return done.coalesce(max(1, math.ceil(rows / TASK_ROWS))), rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,9 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     a chain shortens by more than half and a star takes one pass.  Passes end
     when nothing changes.  The checkpoint folder must be set.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    found = near_components(links).checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a")).distinct()
+    both, _ = saved(both)
+    found = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    found, _ = saved(found.withColumn("component", F.least("node", "component")))
     while True:
         of = found.select(F.col("node").alias("b"), F.col("component").alias("near"))
         nearest = both.join(of, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
@@ -50,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         above = found.select(F.col("node").alias("component"), F.col("component").alias("top"))
         jumped = stepped.join(above, "component").select("node", "was", F.least("component", "top").alias("component"))
-        jumped = jumped.checkpoint()
+        jumped, _ = saved(jumped)
         found = jumped.drop("was")
         if jumped.filter("component != was").isEmpty():
             return found

@@ -11,14 +11,18 @@ Hamming distance of two sketches never exceeds the number of differing
 shingles, which rules most false candidates out before the sets themselves are
 compared.
 
+Most texts of a corpus resemble no other, and they leave early: similar sets
+share one of a few min-hash values except with a chance of about 1e-12, so only
+texts that share one are kept for the join.
+
 Groups of copies are never expanded into pairs.  Equal sets are one node from
 the start.  In each round a few leaders per block are compared with its other
 members; a block is done once all its members are linked or have been leaders.
-Only then are the components of all links worked out in full.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,15 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.components import connected_components, join_components, near_components
-from ledgerline.llm.words import NOT_SPACE, lower_ascii, mix, shingle_sets, text_blocks
+from ledgerline.llm.components import connected_components, saved
+from ledgerline.llm.words import BASE, NOT_SPACE, lower_ascii, mix, shingle_sets, text_blocks
 from ledgerline.operators.layout import broadcast_if_small
 from ledgerline.session import checkpoint_root
 
 SKETCH_WORDS = 16  # of 64 bits
 BAND_GROWTH = 1.2
 SCHEMES = 12  # ways to deal shingles over blocks before single shingles are used
-LEADER_GROWTH = 8
+LEADER_GROWTH = 32
+MISSED = 1e-12  # chance that the min-hash test loses a pair that is just similar enough
+SKETCH_ROWS = 100_000  # sketches that may be broadcast, about 16 MB
 
 
 @dataclass(frozen=True)
@@ -102,6 +108,23 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return sketch
 
 
+def meeting_values(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Min-hash values, one of which two sets share if they are similar enough.
+
+    Each value combines the smallest shingles of two or three random orders.
+    """
+    orders = 3 if percent >= 88 else 2
+    values = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** orders)) if percent < 100 else 1
+    factors = np.random.default_rng(percent).integers(0, 1 << 63, (values * orders, 1), dtype=np.uint64) * np.uint64(2)
+    smallest = np.full(values * orders, np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 4096):
+        np.minimum(smallest, (shingles[at : at + 4096] * (factors + np.uint64(1))).min(axis=1), out=smallest)
+    joined = np.arange(values, dtype=np.uint64)
+    for order in mix(smallest).reshape(values, orders).T:
+        joined = mix(joined * np.uint64(BASE) + order)
+    return joined
+
+
 def _set_hash(shingles: np.ndarray) -> int:
     """One 64-bit number for the whole set; it stands for all texts with this set."""
     total = np.array([mix(shingles).sum(dtype=np.uint64) ^ np.uint64(len(shingles))])
@@ -139,34 +162,56 @@ def _may_be_similar(percent: int):
     )
 
 
+def _describe(sets: DataFrame, percent: int) -> DataFrame:
+    """``node``, size ``n``, parity sketch and block keys of every set."""
+
+    def describe(batches):
+        for batch in batches:
+            found = [v.values.to_numpy().view(np.uint64) for v in batch.column("shingles")]
+            columns = [
+                batch.column("node"),
+                pa.array([len(v) for v in found], pa.int64()),
+                pa.array([parity_sketch(v).view(np.int64) for v in found], pa.list_(pa.int64())),
+                pa.array([block_keys(v, percent).view(np.int64) for v in found], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "n", "sketch", "keys"])
+
+    return sets.mapInArrow(describe, "node long, n long, sketch array<long>, keys array<long>")
+
+
+def _sharing(keyed: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` (key, node) whose key another node has as well."""
+    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
+    return keyed.join(shared.select("key"), "key")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    return pairs.filter(_similar(F.col("shingles_a"), F.col("shingles_b"), percent)).select("a", "b")
+    first = sets.withColumnsRenamed({"node": "a", "shingles": "shingles_a"}).join(pairs, "a")
+    second = sets.withColumnsRenamed({"node": "b", "shingles": "shingles_b"}).join(pairs, "b")
+    both = first.join(second, ["a", "b"])
+    return both.filter(_similar(F.col("shingles_a"), F.col("shingles_b"), percent)).select("a", "b")
 
 
 def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all nodes that similar pairs link; ``members`` has (key, node)."""
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    components = spark.createDataFrame([], "node long, component long")
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    components = members.sparkSession.createDataFrame([], "node long, component long")
     leaders_per_key = 1
     while True:
         sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-        known = components.join(sizes, "component")
-        labelled = members.join(known, "node", "left").select(
+        known, n_known = saved(components.join(sizes, "component"))
+        labelled = members.join(broadcast_if_small(known, n_known), "node", "left").select(
             "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
         )
         undone = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_ = labelled.join(undone.filter("low != high").select("key"), "key").checkpoint()
-        if open_.isEmpty():
-            return connected_components(links)
+        open_, n_open = saved(labelled.join(undone.filter("low != high").select("key"), "key"))
+        if not n_open:
+            return components
         # Small components lead: a node without links is done after one round.
         order = Window.partitionBy("key").orderBy("size", "node")
-        leaders = (
-            open_.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders_per_key).drop("place")
-        )
+        leaders = open_.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders_per_key)
+        leaders, _ = saved(leaders.drop("place"))
         # The sketches are compared within the join, so it returns likely pairs only.
         led = leaders.join(sketches, "node").select(
             F.col("key").alias("led_key"),
@@ -180,9 +225,11 @@ def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, perc
         pairs = others.join(led, meet).select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
         )
-        links = links.unionByName(_verify(pairs.distinct(), sets, percent)).checkpoint()
-        # Links within a component would be verified for nothing in the next round.
-        components = join_components(near_components(links).checkpoint(), links).checkpoint()
+        pairs, n_pairs = saved(pairs.distinct())
+        if n_pairs:
+            links, _ = saved(links.union(_verify(broadcast_if_small(pairs, n_pairs), sets, percent)))
+            # Links within a component would be verified for nothing in the next round.
+            components = connected_components(links)
         members = open_.select("key", "node").join(leaders.select("key", "node"), ["key", "node"], "left_anti")
         leaders_per_key *= LEADER_GROWTH
 
@@ -202,31 +249,20 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def row(shingles):
-        return (
-            len(shingles),
-            _set_hash(shingles),
-            parity_sketch(shingles).view(np.int64),
-            block_keys(shingles, similarity.percent).view(np.int64),
-        )
+        return len(shingles), _set_hash(shingles), meeting_values(shingles, similarity.percent).view(np.int64)
 
-    scanned = _scan(texts, similarity, "n long, node long, sketch array<long>, keys array<long>", row).checkpoint()
-    keyed = scanned.filter("n > 0").select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
-    members = keyed.join(shared.select("key"), "key").distinct().checkpoint()
-    involved = members.select("node").distinct().checkpoint()
-    involved = broadcast_if_small(involved, involved.count())
-    sketches = (
-        scanned.select("node", "n", "sketch").join(involved, "node").groupBy("node").agg(
-            F.first("n").alias("n"), F.first("sketch").alias("sketch")
-        )
-    ).checkpoint()
+    scanned = _scan(texts, similarity, "n long, node long, meets array<long>", row).checkpoint()
+    meeting = _sharing(scanned.filter("n > 0").select("node", F.explode("meets").alias("key")))
+    likely, n_likely = saved(meeting.select("node").distinct())
     sets = (
         _scan(texts.select("text"), similarity, "node long, shingles array<long>", lambda s: (_set_hash(s), s.view(np.int64)))
-        .join(involved, "node")
-        .groupBy("node")
-        .agg(F.first("shingles").alias("shingles"))
+        .join(broadcast_if_small(likely, n_likely), "node")
+        .dropDuplicates(["node"])
         .checkpoint()
     )
+    described = _describe(sets, similarity.percent).checkpoint()
+    members, _ = saved(_sharing(described.select("node", F.explode("keys").alias("key"))).distinct())
+    sketches = broadcast_if_small(described.select("node", "n", "sketch"), n_likely, SKETCH_ROWS)
     components = _link_members(members, sketches, sets, similarity.percent)
     grouped = scanned.select("doc_id", F.col("n").alias("n_shingles"), "node").join(components, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
