@@ -195,12 +195,12 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all nodes that similar pairs link; ``members`` has (key, node)."""
-    links = members.sparkSession.createDataFrame([], "a long, b long")
     components = members.sparkSession.createDataFrame([], "node long, component long")
     leaders_per_key = 1
     while True:
         sizes = components.groupBy("component").agg(F.count("*").alias("size"))
         known, n_known = saved(components.join(sizes, "component"))
+        components = known.select("node", "component")
         labelled = members.join(broadcast_if_small(known, n_known), "node", "left").select(
             "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
         )
@@ -227,9 +227,9 @@ def _link_members(members: DataFrame, sketches: DataFrame, sets: DataFrame, perc
         )
         pairs, n_pairs = saved(pairs.distinct())
         if n_pairs:
-            links, _ = saved(links.union(_verify(broadcast_if_small(pairs, n_pairs), sets, percent)))
-            # Links within a component would be verified for nothing in the next round.
-            components = connected_components(links)
+            # What is linked so far goes on as links to the components' smallest nodes.
+            so_far = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
+            components = connected_components(so_far.union(_verify(broadcast_if_small(pairs, n_pairs), sets, percent)))
         members = open_.select("key", "node").join(leaders.select("key", "node"), ["key", "node"], "left_anti")
         leaders_per_key *= LEADER_GROWTH
 

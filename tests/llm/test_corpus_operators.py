@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, contamination, licenses, mixing, near_copies, neighbours, passages, pseudonyms, quality, secrets
+from ledgerline.llm import chat, components, contamination, licenses, mixing, near_copies, neighbours, passages, pseudonyms, quality, secrets
 
 DOCS = "doc_id long, text string, source string, spans string"
 WORDS = [f"w{i}x" for i in range(400)]
@@ -137,6 +137,15 @@ def test_near_copies_equal_brute_force(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+@pytest.mark.parametrize("task_rows", [2, 1000])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(components, "TASK_ROWS", task_rows)
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    links = [(i, i + 1) for i in range(9)] + [(20, i) for i in range(21, 26)] + [(31, 30), (30, 31), (40, 40)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect()
+    assert {r.node: r.component for r in found} == {i: i // 10 * 10 if i >= 10 else 0 for i in (*range(10), *range(20, 26), 30, 31, 40)}
+
+
 def test_neighbours_with_copies_and_odd_vectors(spark):
     own = np.random.default_rng(0).normal(size=(60, 8)).round(3).tolist()
     rows = list(enumerate(own + [own[0]] * 15)) + [(90, None), (91, [0.0] * 8), (92, [float("nan")] * 8), (93, [None] * 8)]
