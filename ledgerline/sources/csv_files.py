@@ -22,6 +22,9 @@ DEFAULT_MISSING_MARKERS: tuple[str, ...] = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def _clean_name(name: str) -> str:
     return name.lstrip("\ufeff")
@@ -31,10 +34,14 @@ def csv_scan(
     spark: SparkSession,
     path: str | Sequence[str],
     missing_markers: Sequence[str] = DEFAULT_MISSING_MARKERS,
-    multi_line: bool = True,
+    multi_line: bool = False,
     infer_types: bool = True,
 ) -> DataFrame:
-    """Read CSV files with a header; markers become null; number columns typed."""
+    """Read CSV files with a header; markers become null; number columns typed.
+
+    Set ``multi_line`` for files whose quoted fields hold line breaks; each such
+    file is read by one task.
+    """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -57,16 +64,16 @@ def csv_scan(
 def infer_column_types(text: DataFrame) -> dict[str, str]:
     """'bigint', 'double' or 'string' per column, from one aggregation pass.
 
-    A column is a number when every present value casts; a column with no
-    present values stays text.
+    A column is a number when every present value is a plain decimal number, so
+    codes such as ``12D`` stay text; a column with no present values stays text.
     """
     aggs = []
     for i, c in enumerate(text.columns):
         col = F.col(f"`{c}`")
         aggs += [
             F.count(col).alias(f"n{i}"),
-            F.count_if(col.isNotNull() & col.try_cast("bigint").isNull()).alias(f"l{i}"),
-            F.count_if(col.isNotNull() & col.try_cast("double").isNull()).alias(f"d{i}"),
+            F.count_if(col.isNotNull() & (~col.rlike(WHOLE_NUMBER) | col.try_cast("bigint").isNull())).alias(f"l{i}"),
+            F.count_if(~col.rlike(DECIMAL_NUMBER)).alias(f"d{i}"),
         ]
     row = text.agg(*aggs).first()
     out = {}
@@ -95,7 +102,10 @@ def csv_scan_keyed(
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as CSV parts with a header; quotes are doubled inside quoted fields."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option(
-        "quoteAll", False
+    """Write ``df`` as CSV parts with a header; white space around texts is kept.
+
+    Quotes are doubled inside quoted fields.
+    """
+    df.write.mode(mode).options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)

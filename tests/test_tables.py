@@ -115,15 +115,25 @@ def test_csv_scan_and_sink_round_trip(spark, scratch_dir):
     path = scratch_dir + "/awkward.csv"
     with open(path, "w") as fh:
         fh.write(AWKWARD_CSV)
-    df = csv_scan_keyed(spark, path, key="row_id")
+    df = csv_scan_keyed(spark, path, key="row_id", multi_line=True)
     assert dict(df.dtypes) == {"row_id": "bigint", "a": "string", "n": "double"}
     got = sorted(tuple(r) for r in df.collect())
     assert got == [(7, None, 1.5), (8, 'x "q", y', None), (9, "l1\nl2", None)]
     csv_sink(df, scratch_dir + "/out")
-    back = csv_scan(spark, scratch_dir + "/out")
+    back = csv_scan(spark, scratch_dir + "/out", multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == got
 
 
+def test_csv_keeps_codes_and_padding_as_text(spark, scratch_dir):
+    from ledgerline.sources.csv_files import csv_scan, csv_sink
+
+    rows = [("12D", " b ", "-1.50", "+7"), ("7F", "\tc", None, "8")]
+    csv_sink(spark.createDataFrame(rows, "code string, padded string, amount string, n string"), scratch_dir + "/codes")
+    back = csv_scan(spark, scratch_dir + "/codes")
+    assert dict(back.dtypes) == {"code": "string", "padded": "string", "amount": "double", "n": "bigint"}
+    assert sorted(tuple(r) for r in back.collect()) == [("12D", " b ", -1.5, 7), ("7F", "\tc", None, 8)]
+
+
 def test_alignment_rejects_unmatched_keys(spark):
     from ledgerline.operators.columns import align_features_labels
 
