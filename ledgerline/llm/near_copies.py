@@ -1,6 +1,6 @@
 """Near-copy join: link texts whose word shingles have a high Jaccard similarity.
 
-The join is exact.  Two sets that are similar enough differ in at most d
+The block join loses no pair.  Two sets that are similar enough differ in at most d
 shingles, where d follows from their sizes.  A set's shingles are dealt over
 more than d blocks and each block is XOR-hashed, so a differing shingle changes
 one block only and some block must stay equal.  Texts of the same size band
