@@ -30,6 +30,7 @@ from ledgerline.functions.numeric import fill_sentinel
 from ledgerline.functions.text import combined_text, tokens
 from ledgerline.operators import vocabulary as vocab_ops
 from ledgerline.operators.layout import BROADCAST_ROW_LIMIT
+from ledgerline.sources.csv_files import csv_sink
 
 INTERCEPT = "(intercept)"
 
@@ -188,6 +189,23 @@ def wide_table(long_probs: DataFrame, class_names: Sequence[str], key: str = sch
     )
 
 
+def wide_csv_round_trip(predictions: DataFrame, path: str) -> DataFrame:
+    """Write one column per class as CSV to ``path``; return the file's rows in long form.
+
+    One row per (run_id, line_id) and class of ``predictions``; a probability
+    that is null or has no row comes back as null, NaN as NaN.
+    """
+    names = sorted(r["class_name"] for r in predictions.select("class_name").distinct().collect())
+    wide = predictions.groupBy("run_id", schema.KEY).pivot("class_name", names).agg(F.first("probability"))
+    csv_sink(wide, path)
+    cells = [f"p{i}" for i in range(len(names))]
+    # Columns go by position, so names that differ in case only stay apart.
+    read = predictions.sparkSession.read.options(header=True, escape='"').csv(path).toDF("run_id", schema.KEY, *cells)
+    return read.select(
+        F.col("run_id").cast("long"), F.col(schema.KEY).cast("long"), F.posexplode(F.array(*cells)).alias("i", "p")
+    ).select("run_id", schema.KEY, F.get(F.lit(names), F.col("i")).alias("class_name"), F.col("p").cast("double").alias("probability"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for scoring from class_weights with model 12.
 

@@ -22,7 +22,7 @@ def _ingest(spark: SparkSession, data_dir: str, kind: str, output_dir: str | Non
     lost or counted twice, and no earlier output is touched.
     """
     out = output_dir or scratch_path(spark, f"ingest-{kind}")
-    raw = tables.budget_uploads(spark, data_dir).where(F.col("kind") == F.lit(kind))
+    raw = tables.budget_uploads(spark, data_dir, spread=True).where(F.col("kind") == F.lit(kind))
     # Parse each body once; the quarantine and the table both read the result.
     checked = uploads.checked_records(raw, uploads.kind_columns(kind)).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -53,7 +53,7 @@ def ingest_holdout_uploads(
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected CSV record of every upload, with the reason."""
-    return uploads.quarantine(tables.budget_uploads(spark, data_dir))
+    return uploads.quarantine(tables.budget_uploads(spark, data_dir, spread=True))
 
 
 def stream_ingest_uploads(
@@ -80,4 +80,14 @@ def stream_score_holdout(
 
 def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: records, rejects, days from export to arrival, and resent copies."""
-    return uploads.upload_audit(tables.budget_uploads(spark, data_dir))
+    return uploads.upload_audit(tables.budget_uploads(spark, data_dir, spread=True))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every uploaded CSV file, with number columns found per file."""
+    return uploads.file_cells(tables.budget_uploads(spark, data_dir, spread=True))
+
+
+def budget_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a budget line's amount from one upload to the next."""
+    return uploads.budget_revisions(tables.budget_uploads(spark, data_dir, spread=True))

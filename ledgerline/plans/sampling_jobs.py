@@ -10,7 +10,7 @@ from ledgerline.sources import tables
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return tables.budget_lines(spark, data_dir), tables.label_catalog(spark, data_dir)
+    return tables.budget_lines(spark, data_dir, spread=True), tables.label_catalog(spark, data_dir)
 
 
 def class_quota_sample(
@@ -22,7 +22,7 @@ def class_quota_sample(
 
 def exact_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
     """Exactly ``n`` training lines, uniformly without replacement."""
-    return sampling.exact_sample(tables.budget_lines(spark, data_dir), n, seed)
+    return sampling.exact_sample(tables.budget_lines(spark, data_dir, spread=True), n, seed)
 
 
 def multilabel_sample(
@@ -68,4 +68,4 @@ def random_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 22
 ) -> DataFrame:
     """Label-blind split with exactly ceil(test_share * N) test lines."""
-    return sampling.random_split(tables.budget_lines(spark, data_dir), test_share, seed)
+    return sampling.random_split(tables.budget_lines(spark, data_dir, spread=True), test_share, seed)

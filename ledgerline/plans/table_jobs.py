@@ -59,6 +59,21 @@ def subset_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every class in each prediction run."""
+    return metrics.class_precision_recall(
+        tables.predictions(spark, data_dir),
+        tables.budget_lines(spark, data_dir),
+        tables.label_catalog(spark, data_dir),
+    )
+
+
+def csv_sink(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every run's wide probability table, written as CSV and read back in long form."""
+    path = output_path or scratch_path(spark, "probabilities-csv")
+    return scoring.wide_csv_round_trip(tables.predictions(spark, data_dir), path)
+
+
 def grouped_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-group log loss of each prediction run."""
     return metrics.prediction_log_loss(
@@ -71,14 +86,14 @@ def grouped_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_probabilities(spark: SparkSession, data_dir: str, model_id: int = 12) -> DataFrame:
     """Holdout probabilities from stored model ``model_id``."""
     return scoring.predict_probabilities(
-        tables.holdout_lines(spark, data_dir), tables.class_weights(spark, data_dir), model_id
+        tables.holdout_lines(spark, data_dir, spread=True), tables.class_weights(spark, data_dir), model_id
     )
 
 
 def predict_labels(spark: SparkSession, data_dir: str, model_id: int = 12) -> DataFrame:
     """Holdout 0/1 class predictions from stored model ``model_id``."""
     return scoring.predict_labels(
-        tables.holdout_lines(spark, data_dir), tables.class_weights(spark, data_dir), model_id
+        tables.holdout_lines(spark, data_dir, spread=True), tables.class_weights(spark, data_dir), model_id
     )
 
 
@@ -94,7 +109,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse feature rows of every training line."""
-    return features.feature_union(tables.budget_lines(spark, data_dir))
+    return features.feature_union(tables.budget_lines(spark, data_dir, spread=True))
 
 
 def fit_apply_features(
@@ -102,8 +117,8 @@ def fit_apply_features(
 ) -> DataFrame:
     """Feature state fitted on training lines, saved, reloaded and applied to holdout lines."""
     return features.fit_apply_features(
-        tables.budget_lines(spark, data_dir),
-        tables.holdout_lines(spark, data_dir),
+        tables.budget_lines(spark, data_dir, spread=True),
+        tables.holdout_lines(spark, data_dir, spread=True),
         state_path or scratch_path(spark, "feature-state"),
     )
 
@@ -111,12 +126,12 @@ def fit_apply_features(
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of a line's content that disagree on a clean label, per label group."""
     return quality.label_conflicts(
-        tables.budget_lines(spark, data_dir), tables.label_catalog(spark, data_dir)
+        tables.budget_lines(spark, data_dir, spread=True), tables.label_catalog(spark, data_dir)
     )
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout tokens and lines known to the training vocabulary, per token rule."""
     return quality.vocabulary_coverage(
-        tables.budget_lines(spark, data_dir), tables.holdout_lines(spark, data_dir)
+        tables.budget_lines(spark, data_dir, spread=True), tables.holdout_lines(spark, data_dir, spread=True)
     )

@@ -28,8 +28,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline import schema
+from ledgerline.sources.csv_files import DEFAULT_MISSING_MARKERS
 
 # One CSV field: quoted (doubled quotes inside), unquoted (no comma or line
 # break, not starting with a quote), or empty.  Possessive quantifiers keep no
@@ -47,6 +49,8 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "nan", "NaN", "NULL", "#N/A", "None")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
 TRAIN_COLUMNS: tuple[str, ...] = tuple(c for c in schema.BUDGET_LINE_COLUMNS if c not in (schema.KEY, schema.DISTRICT))
 HOLDOUT_COLUMNS: tuple[str, ...] = tuple(c for c in TRAIN_COLUMNS if c not in schema.LABEL_COLUMNS)
 
@@ -55,6 +59,11 @@ def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(COMMA_FIELD_PATTERN), F.lit(1))
 
 
+def _records(body: Column) -> Column:
+    text = F.regexp_replace(body, F.lit("^\ufeff"), F.lit(""))
+    return F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), F.lit(0)), lambda r: r != F.lit(""))
+
+
 def _unquote(value: Column) -> Column:
     inner = F.substring(value, F.lit(2), F.length(value) - F.lit(2))
     return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
@@ -72,10 +81,7 @@ def upload_records(uploads: DataFrame, columns: Sequence[str] = TRAIN_COLUMNS) -
     the 1-based field position of each target column (0 when absent) and of
     the key (``pos__key``).
     """
-    body = F.regexp_replace(F.col("body"), F.lit("^\ufeff"), F.lit(""))
-    records = F.filter(
-        F.regexp_extract_all(body, F.lit(RECORD_PATTERN), F.lit(0)), lambda r: r != F.lit("")
-    )
+    records = _records(F.col("body"))
     with_records = uploads.select(
         "upload_id", "district_id", "kind", "file_name", "exported_at", "received_at",
         records.alias("_records"),
@@ -217,3 +223,57 @@ def upload_audit(uploads: DataFrame) -> DataFrame:
         )
     )
     return audited
+
+
+def file_cells(uploads: DataFrame) -> DataFrame:
+    """Every cell of every file, under its column's name as written.
+
+    A column is a number column of its file if all its present values are plain
+    decimal numbers; its cells have a ``number_value``, others a ``text_value``.
+    Cells that a short record lacks are missing, surplus ones are left out.
+    ``record_no`` and ``position`` count from 1, without the header.
+    """
+
+    def value(field: Column) -> Column:
+        text = _unquote(field)
+        return F.when(~text.isin(list(DEFAULT_MISSING_MARKERS)), text)
+
+    rows = uploads.select("upload_id", _records(F.col("body")).alias("r")).where(F.size("r") > 1)
+    rows = rows.select(
+        "upload_id",
+        F.transform(_fields(F.col("r")[0]), _unquote).alias("header"),
+        F.transform(F.slice("r", 2, F.size("r") - 1), lambda r: F.transform(_fields(r), value)).alias("values"),
+    )
+
+    def is_number(name: Column, i: Column) -> Column:
+        cells = F.filter(F.transform("values", lambda v: F.get(v, i)), lambda v: v.isNotNull())
+        return (F.size(cells) > 0) & F.forall(cells, lambda v: v.rlike(PLAIN_DECIMAL))
+
+    typed = rows.withColumn("numeric", F.transform("header", is_number))
+    records = typed.select("upload_id", "header", "numeric", F.posexplode("values").alias("r", "v"))
+    cells = records.select("upload_id", "r", "v", "numeric", F.posexplode("header").alias("i", "column_name"))
+    text, numeric = F.get("v", F.col("i")), F.get("numeric", F.col("i"))
+    return cells.select(
+        "upload_id",
+        (F.col("r") + 1).alias("record_no"),
+        (F.col("i") + 1).alias("position"),
+        "column_name",
+        F.when(~numeric, text).alias("text_value"),
+        F.when(numeric, text.try_cast("double")).alias("number_value"),
+    )
+
+
+def budget_revisions(uploads: DataFrame) -> DataFrame:
+    """Every change of a line's total from one upload to the next that holds the line.
+
+    Of a line's valid records in one upload the last counts.  Uploads follow each
+    other by (received_at, upload_id); training and holdout files are kept apart.
+    """
+    valid = checked_records(uploads, schema.NUMERIC_COLUMNS).where(F.col("reason").isNull())
+    version = ["kind", schema.KEY, "received_at", "upload_id"]
+    versions = valid.groupBy(*version).agg(F.max_by(F.struct("total"), "record_no").alias("new"))
+    order = Window.partitionBy("kind", schema.KEY).orderBy("received_at", "upload_id")
+    follows = versions.withColumn("old", F.lag("new").over(order)).where(F.col("old").isNotNull())
+    return follows.where(~F.col("old.total").eqNullSafe(F.col("new.total"))).select(
+        schema.KEY, "kind", "upload_id", "received_at", F.col("old.total").alias("old_total"), F.col("new.total").alias("new_total")
+    )

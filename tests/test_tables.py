@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import SF_MID, assert_same_rows, duck
+from conftest import SF_MID, SF_SMALL, assert_same_rows, duck
+from ledgerline import schema
 from ledgerline.operators import features, keys, metrics, profile, scoring
 from ledgerline.plans import table_jobs
 from ledgerline.sources import tables as T
+from ledgerline.sources import uploads
 
 
 @pytest.fixture(scope="module")
@@ -180,3 +183,58 @@ def test_quality_reports_match_sql(spark):
     assert_same_rows(
         table_jobs.vocabulary_coverage(spark, SF_MID), duck(SF_MID, quality.VOCABULARY_COVERAGE_SQL)
     )
+
+
+def test_class_precision_recall_by_hand(spark):
+    catalog = spark.createDataFrame([("pre_k", "A"), ("pre_k", "B")], "label_group string, label_value string")
+    labels = ", ".join(f"{c} string" for c in schema.LABEL_COLUMNS)
+    values = {1: " a ", 2: "B", 3: None}
+    rows = [(k, *[v if c == "pre_k" else None for c in schema.LABEL_COLUMNS]) for k, v in values.items()]
+    lines = spark.createDataFrame(rows, f"line_id long, {labels}")
+    scores = [(1, 1, "pre_k_A", 0.9), (1, 1, "pre_k_A", 0.9), (1, 2, "pre_k_A", 0.8), (1, 3, "pre_k_B", float("nan")), (2, 9, "pre_k_A", 0.9)]
+    predictions = spark.createDataFrame(scores, "run_id long, line_id long, class_name string, probability double")
+    got = {tuple(r) for r in metrics.class_precision_recall(predictions, lines, catalog).collect()}
+    assert got == {
+        (1, "pre_k_A", 1, 2, 1, 0.5, 1.0, 2 / 3),
+        (1, "pre_k_B", 1, 0, 0, None, 0.0, 0.0),
+        (2, "pre_k_A", 0, 0, 0, None, None, None),
+        (2, "pre_k_B", 0, 0, 0, None, None, None),
+    }
+
+
+def test_csv_round_trip_keeps_nan_and_missing_apart(spark, scratch_dir):
+    rows = [(1, 1, 'a, "b" ', 0.1), (1, 2, 'a, "b" ', float("nan")), (1, 2, "é", None), (1, 1, "é", 1e-17)]
+    predictions = spark.createDataFrame(rows, "run_id long, line_id long, class_name string, probability double")
+    got = scoring.wide_csv_round_trip(predictions, scratch_dir + "/wide").collect()
+    assert {tuple(map(str, r)) for r in got} == {tuple(map(str, r)) for r in rows}
+
+
+def _uploads(spark, *bodies):
+    """Made-up uploads, each received a day after the one before."""
+    rows = [(i, 7, "train", "f.csv", b, i * 86400) for i, b in enumerate(bodies, 1)]
+    df = spark.createDataFrame(rows, "upload_id long, district_id long, kind string, file_name string, body string, s long")
+    return df.withColumn("received_at", F.timestamp_seconds("s")).withColumn("exported_at", F.timestamp_seconds("s"))
+
+
+def test_file_cells_by_hand(spark):
+    df = _uploads(spark, '\ufeff,Total,code\r\n1,"2.50",12D\r\n\r\n2,NA,7,surplus\r\n3')
+    got = {tuple(r)[1:] for r in uploads.file_cells(df).collect()}
+    assert got == {
+        (1, 1, "", None, 1.0), (1, 2, "Total", None, 2.5), (1, 3, "code", "12D", None),
+        (2, 1, "", None, 2.0), (2, 2, "Total", None, None), (2, 3, "code", "7", None),
+        (3, 1, "", None, 3.0), (3, 2, "Total", None, None), (3, 3, "code", None, None),
+    }
+
+
+def test_budget_revisions_by_hand(spark):
+    first = ",total,fte\n1,5,\n2,,\n3,1,"
+    df = _uploads(spark, first, ",total,fte\n1,5.00,\n1,6,\n2,,\n3,x,", first)
+    got = {(r["line_id"], r["upload_id"], r["old_total"], r["new_total"]) for r in uploads.budget_revisions(df).collect()}
+    assert got == {(1, 2, 5.0, 6.0), (1, 3, 6.0, 5.0)}
+
+
+def test_light_reads_are_not_dealt_anew(spark):
+    from ledgerline.plans import label_jobs
+
+    plan = label_jobs.filter_by_class(spark, SF_SMALL)._jdf.queryExecution().toString()
+    assert "RoundRobin" not in plan
