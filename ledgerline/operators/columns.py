@@ -1,35 +1,13 @@
-"""Column selection by role, text fills and feature/label alignment."""
+"""Pairing a feature table with its labels."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schema
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the listed columns, in the listed order."""
-    return df.select(*[F.col(f"`{n}`") for n in names])
-
-
-def select_non_labels(df: DataFrame, labels: Sequence[str] = schema.LABEL_COLUMNS) -> DataFrame:
-    """Everything but the label columns, in table order."""
-    return df.drop(*labels)
-
-
-def drop_if_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop the listed columns; absent names are ignored, so unlabelled tables work too."""
-    return df.drop(*[n for n in names if n in df.columns])
-
-
-def fill_text(df: DataFrame, columns: Sequence[str] = schema.TEXT_COLUMNS) -> DataFrame:
-    """Replace missing text with the empty string."""
-    return df.fillna("", subset=[c for c in columns if c in df.columns])
-
-
 def align_features_labels(
     features: DataFrame, labels: DataFrame, key: str = schema.KEY
 ) -> DataFrame:
