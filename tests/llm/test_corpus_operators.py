@@ -156,3 +156,16 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
         far = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
         best = [i for i in np.lexsort((np.arange(len(far)), far)) if i != query][:5]
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
+
+
+def test_neighbour_rounds_go_on_until_lists_settle(spark):
+    vectors = np.random.default_rng(1).normal(size=(4000, 32)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "node long, vector array<float>").checkpoint()
+    lists = {r.node: [x.node for x in r.near] for r in neighbours.neighbour_graph(table).collect()}
+    reach = {i: ((vectors[near] - vectors[i]) ** 2).sum(1).max() for i, near in lists.items()}
+    # Two nodes of one list are neighbours themselves if they are near enough.
+    missed = set()
+    for near in lists.values():
+        apart = ((vectors[near][:, None] - vectors[near][None]) ** 2).sum(2)
+        missed |= {(a, b) for i, a in enumerate(near) for j, b in enumerate(near) if a != b and apart[i, j] < reach[a] * 0.9999 and b not in lists[a]}
+    assert len(missed) < 0.02 * sum(map(len, lists.values()))
