@@ -1,14 +1,11 @@
 """Benchmark decontamination: find benchmark items in whole texts by SimHash.
 
-A SimHash fingerprint of a window of words changes in few bits if few words
-change.  Every item gives two fingerprints, of the windows at its start and at
-its end; each is up to half an item long, so an edit in one place leaves one of
-them intact.  All windows of the same size are then slid over every text.
-
-The 64 bits are looked up in four blocks of 16: fingerprints that differ in at
-most three bits agree in one block at least, so none within that radius is
-missed.  What is found is verified by the exact similarity of word shingles,
-weighted by how often each occurs.
+A copy that is similar enough still holds a run of the item's words unchanged,
+and the similarity says how long that run is at least (``sure_run``).  So every
+item gives the fingerprints of all its windows of that size, all windows of the
+same size are slid over every text, and equal fingerprints miss no copy,
+wherever it was edited or cut off.  What is found is verified by the exact
+similarity of word shingles, weighted by how often each occurs.
 
 Documents are never shuffled: the items, in blocks of a fixed number, travel
 to the texts.
@@ -17,6 +14,7 @@ to the texts.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +26,9 @@ from ledgerline.llm.words import ALPHANUMERIC, find_words, hash_runs, hash_spans
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 3  # bits; one less than the blocks of a fingerprint
 ITEM_BLOCK = 20_000  # items that are sent to the texts at once
-WINDOWS = (5, 7, 10, 14, 20, 28, 39, 55, 77, 108, 151, 211)  # words; sums of a window must fit into a byte
+WINDOWS = (5, 7, 10, 14, 20)  # words; sums of a window must fit into a byte
+LOOKUP_BITS = 22
 
 MATCHES = T.ArrayType(
     T.StructType(
@@ -81,53 +79,77 @@ def shingle_similarity(a: Counter, b: Counter) -> float:
     return shared / (sum(a.values()) + sum(b.values()) - shared)
 
 
-def _shingles(words: np.ndarray) -> Counter:
-    return Counter(hash_runs(words, np.array([0, len(words)]), SHINGLE)[0].tolist())
+def _runs(words: np.ndarray) -> np.ndarray:
+    return hash_runs(words, np.array([0, len(words)]), SHINGLE)[0]
+
+
+def sure_run(n_words: int) -> int:
+    """Words in a row that every similar copy of an item of ``n_words`` leaves unchanged.
+
+    A copy lacks at most a fifth of the shingles.  To break a run in two takes
+    all shingles across the break, one less than a shingle has words.
+    """
+    shingles = n_words - SHINGLE + 1
+    most = int(shingles * (1 - Fraction(str(SIMILARITY))))
+    return SHINGLE - 1 + min(-(-(shingles - lost) // (lost // (SHINGLE - 1) + 1)) for lost in range(most + 1))
+
+
+def best_passage(item: np.ndarray, text: np.ndarray, middle: float) -> tuple[int, int]:
+    """First and end shingle of the part of ``text`` that is most like ``item``.
+
+    Both are shingle hashes.  A part is similar enough exactly if its shared
+    shingles, less ``SIMILARITY`` for each other one, reach ``SIMILARITY`` times
+    the item's, so the part with the largest such sum decides.  Of shingles that
+    the text repeats more often than the item, those nearest to ``middle`` count.
+    """
+    place = np.arange(len(text))
+    order = np.lexsort((np.abs(place - middle), text))
+    ordered, known = text[order], np.sort(item)
+    earlier = place - np.searchsorted(ordered, ordered)
+    times = np.searchsorted(known, ordered, side="right") - np.searchsorted(known, ordered)
+    worth = np.empty(len(text))
+    worth[order] = np.where(earlier < times, 1.0, -SIMILARITY)
+    sums = np.concatenate(([0.0], np.cumsum(worth)))
+    end = int(np.argmax(sums - np.minimum.accumulate(sums)))
+    return int(np.argmin(sums[: end + 1])), end
 
 
 class ItemIndex:
-    """Fingerprints of a bounded number of items, by window size and 16-bit block."""
+    """Fingerprints of all windows of a bounded number of items, by window size."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.windows = [], defaultdict(list)
+        self.items, found = [], defaultdict(list)
         for item_id, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             words, _ = _words(data, np.array([0, len(data)]))
             if len(words) < SHINGLE:
                 continue
-            size = max(w for w in WINDOWS if w <= max(SHINGLE, len(words) // 2))
-            found = fingerprints(bit_sums(words), size)
-            for offset in {0, len(words) - size}:
-                self.windows[size].append((int(found[offset]), len(self.items), offset))
-            self.items.append((item_id, len(words), _shingles(words)))
-        self.blocks = {}
-        for size, entries in self.windows.items():
-            table = np.zeros((4, 1 << 16), dtype=bool)
-            for print_, _, _ in entries:
-                for k in range(4):
-                    table[k, print_ >> 16 * k & 0xFFFF] = True
-            self.blocks[size] = table
+            size = max(w for w in WINDOWS if w <= sure_run(len(words)))
+            prints = fingerprints(bit_sums(words), size)
+            found[size].append((prints, np.full(len(prints), len(self.items)), np.arange(len(prints))))
+            self.items.append((item_id, len(words), _runs(words)))
+        self.windows = {}
+        for size, entries in found.items():
+            prints, item, offset = map(np.concatenate, zip(*entries))
+            order = np.argsort(prints, kind="stable")
+            likely = np.zeros(1 << LOOKUP_BITS, dtype=bool)
+            likely[prints & np.uint64(len(likely) - 1)] = True
+            self.windows[size] = likely, prints[order], item[order], offset[order]
 
     def candidates(self, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, first word, item) for every window within the radius of an item's."""
+        """(text, first word, item) for every window that has the fingerprint of an item's."""
         found = set()
         sums = bit_sums(words)
-        for size, entries in self.windows.items():
+        for size, (likely, known, item, offset) in self.windows.items():
             prints = fingerprints(sums, size)
-            table = self.blocks[size]
-            likely = np.zeros(len(prints), dtype=bool)
-            for k in range(4):
-                likely |= table[k][(prints >> np.uint64(16 * k)) & np.uint64(0xFFFF)]
-            at = np.flatnonzero(likely)
+            at = np.flatnonzero(likely[prints & np.uint64(len(likely) - 1)])
+            begin = np.searchsorted(known, prints[at])
+            times = np.searchsorted(known, prints[at], side="right") - begin
             text = np.searchsorted(first, at, side="right") - 1
-            whole = at + size <= first[text + 1]
-            at, text = at[whole], text[whole]
-            own = np.array([e[0] for e in entries], dtype=np.uint64)
-            for some in range(0, len(at), 4096):  # bounds the table of distances
-                part = slice(some, some + 4096)
-                near = np.bitwise_count(prints[at[part], None] ^ own[None, :]) <= RADIUS
-                for i, e in zip(*np.nonzero(near)):
-                    found.add((int(text[part][i]), int(at[part][i]) - entries[e][2], entries[e][1]))
+            times[at + size > first[text + 1]] = 0
+            entry = np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+            starts = np.repeat(at, times) - offset[entry]
+            found.update(zip(np.repeat(text, times).tolist(), starts.tolist(), item[entry].tolist()))
         return found
 
     def matches(self, data: np.ndarray, bounds: np.ndarray) -> list[list[dict]]:
@@ -136,10 +158,13 @@ class ItemIndex:
         best: list[dict] = [{} for _ in range(len(bounds) - 1)]
         for text, start, item in sorted(self.candidates(words, first)):
             item_id, size, shingles = self.items[item]
-            begin, end = max(start, first[text]), min(start + size, first[text + 1])
-            similarity = shingle_similarity(shingles, _shingles(words[begin:end]))
+            # Words that were put in or left out move the ends of a copy by a quarter of its length at most.
+            begin, end = max(start - size // 4 - 1, first[text]), min(start + size + size // 4 + 1, first[text + 1])
+            runs = _runs(words[begin:end])
+            one, last = best_passage(shingles, runs, start - begin + (size - SHINGLE) / 2)
+            similarity = shingle_similarity(Counter(shingles.tolist()), Counter(runs[one:last].tolist()))
             if similarity >= SIMILARITY and similarity > best[text].get(item, {"similarity": 0})["similarity"]:
-                place = {"item_id": item_id, "first_word": int(begin - first[text]), "n_words": int(end - begin)}
+                place = {"item_id": item_id, "first_word": int(begin + one - first[text]), "n_words": last - one + SHINGLE - 1}
                 best[text][item] = place | {"similarity": similarity}
         return [[x[item] for item in sorted(x)] for x in best]
 

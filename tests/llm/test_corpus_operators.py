@@ -105,6 +105,32 @@ def test_benchmark_items_are_found_despite_an_edit(spark):
     assert found == {**{i: [] for i in range(5)}, 5: [9], 6: [9], 7: []}
 
 
+def test_benchmark_copies_edited_or_clipped_anywhere_equal_brute_force():
+    rng = np.random.default_rng(8)
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    wrong, similar = [], 0
+    for n in (15, 24, 38, 59, 150, 300):
+        item = [f"{w}{i}" for i, w in enumerate(rng.choice(WORDS, n))]  # no shingle twice
+        index = contamination.ItemIndex([(7, " ".join(item))])
+        for _ in range(60):
+            copy = item[rng.integers(0, 3) : n - rng.integers(0, 3)]
+            for at in rng.integers(0, len(copy), rng.integers(0, 2 + n // 20)):
+                copy[at : at + rng.integers(0, 2)] = ["edit"] * rng.integers(0, 2)
+            text = [*prose(1, 30)[:-1].split(), *copy, *prose(2, 30)[:-1].split()]
+            own = shingles(item)
+            parts = (shingles(text[a:b]) for a in range(26, 36) for b in range(len(text) - 36, len(text) - 25))
+            expected = any(len(own & x) >= 0.8 * len(own | x) for x in parts)
+            data = " ".join(text).encode()
+            found = index.matches(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0]
+            similar += expected
+            if bool(found) != expected:
+                wrong.append((n, expected, found))
+    assert not wrong and similar > 100
+
+
 def test_second_places_of_a_passage_are_cut(spark):
     passage = " ".join(prose(i, 9) for i in range(60, 66))
     texts = [*ODD, f"{prose(1)} {passage} {prose(2)}", f"{prose(3)} {passage} {prose(4)}", prose(5)]
