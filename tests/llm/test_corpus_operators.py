@@ -195,3 +195,14 @@ def test_neighbour_rounds_go_on_until_lists_settle(spark):
         apart = ((vectors[near][:, None] - vectors[near][None]) ** 2).sum(2)
         missed |= {(a, b) for i, a in enumerate(near) for j, b in enumerate(near) if a != b and apart[i, j] < reach[a] * 0.9999 and b not in lists[a]}
     assert len(missed) < 0.02 * sum(map(len, lists.values()))
+
+
+def test_few_vectors_find_each_other_in_many_partitions(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(6)], "node long, vector array<float>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        lists = {r.node: {x.node for x in r.near} for r in neighbours.neighbour_graph(table).collect()}
+    finally:
+        spark.conf.unset(coalesce)
+    assert lists == {i: set(range(6)) - {i} for i in range(6)}
