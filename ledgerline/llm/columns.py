@@ -14,7 +14,7 @@ from ledgerline.llm.words import text_blocks
 
 
 def with_text_column(
-    docs: DataFrame, name: str, kind: T.DataType, values: Callable[[np.ndarray, np.ndarray], list | np.ndarray]
+    docs: DataFrame, name: str, kind: T.DataType, values: Callable[[np.ndarray, np.ndarray], list | np.ndarray | pa.Array]
 ) -> DataFrame:
     """``docs`` with the column ``name``; one of the same name is replaced.
 
@@ -27,8 +27,8 @@ def with_text_column(
 
     def scan(batches):
         for batch in batches:
-            blocks = text_blocks(batch.column("text"))
-            found = [pa.array(values(data, bounds), arrow) for _, _, data, bounds in blocks]
+            found = [values(data, bounds) for _, _, data, bounds in text_blocks(batch.column("text"))]
+            found = [v if isinstance(v, pa.Array) else pa.array(v, arrow) for v in found]
             column = pa.concat_arrays(found or [pa.array([], arrow)])
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
