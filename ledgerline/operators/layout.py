@@ -46,32 +46,3 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     if current is not None and current < cores:
         return df.repartition(cores)
     return df
-
-
-# Rows per partition for tables that iterative learners pass over many times.
-FIT_ROWS_PER_PARTITION = 1_000_000
-
-
-def size_for_fitting(df: DataFrame, n_rows: int, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
-    """Give ``df`` about one partition per ``rows_per_partition`` rows.
-
-    Per-class learners run many small jobs; partitions far smaller than
-    this make scheduling, not arithmetic, the cost.  Fewer partitions are
-    reached by coalescing (no shuffle); more by a round-robin repartition.
-    """
-    import math
-
-    target = max(1, math.ceil(n_rows / rows_per_partition))
-    current = partition_count(df)
-    if current is None:
-        return df
-    if current > target:
-        return df.coalesce(target)
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
-def concurrent_fits(spark_cores: int, n_partitions: int, n_models: int, cap: int = 16) -> int:
-    """Threads for fitting many models at once: enough to keep every core busy."""
-    return max(1, min(n_models, cap, max(2, spark_cores // max(1, n_partitions))))
