@@ -71,18 +71,24 @@ def _permute_digits(digits: Column, key: str) -> Column:
     )
 
 
-def _valid(digits: Column) -> Column:
-    """Whether the last digit is the Luhn check digit of the others."""
-    return F.call_function("luhn_check", digits)
+def _check_digit(body: Column) -> Column:
+    """The digit that makes ``body`` valid by the Luhn rule."""
+    digits = F.array(*(F.lit(d) for d in range(10)))
+    valid = F.filter(digits, lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))
+    return F.get(valid, F.lit(0))
 
 
 def _permute_number(digits: Column, key: str) -> Column:
-    """Permute a number; one with a valid check digit stays valid."""
-    body = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
-    checks = F.transform(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: F.concat(body, d))
-    return F.when(_valid(digits), F.get(F.filter(checks, _valid), F.lit(0))).otherwise(
-        _permute_digits(digits, key)
-    )
+    """Permute a number of at least three digits; a valid check digit stays valid, and a wrong one wrong.
+
+    All digits but the last are permuted; the last keeps its distance from the
+    check digit, so different numbers get different pseudonyms.
+    """
+    size = F.length(digits)
+    body = F.substr(digits, F.lit(1), size - 1)
+    moved = _permute_digits(body, key)
+    last = F.substr(digits, size, F.lit(1)).cast("int") - _check_digit(body) + _check_digit(moved)
+    return F.concat(moved, F.pmod(last, F.lit(10)).cast("string"))
 
 
 def _pour(frame: Column, digits: Column) -> Column:

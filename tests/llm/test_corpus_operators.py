@@ -93,6 +93,10 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[8].startswith("300.1.1.1 ") and found[8] != texts[8] and "x.y" not in found[9]
     numbers = spark.range(100).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("d"))
     assert numbers.select(pseudonyms._permute_digits(F.col("d"), "k")).distinct().count() == 100
+    numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
+    moved = numbers.select("d", pseudonyms._permute_number(F.col("d"), "k").alias("p"))
+    assert moved.select("p").distinct().count() == 1000
+    assert moved.filter(F.expr("length(p) = 3 and luhn_check(p) = luhn_check(d)")).count() == 1000
 
 
 def test_benchmark_items_are_found_despite_an_edit(spark):
