@@ -181,12 +181,15 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     n_blocks = -(-items.count() // ITEM_BLOCK) or 1
     out = docs.withColumn("benchmark_items", F.array().cast(MATCHES))
+    more = "more_benchmark_items"
+    while more in docs.columns:
+        more += "_"
     for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         index = ItemIndex(sorted(map(tuple, rows), key=repr))
-        out = with_text_column(out, "more_benchmark_items", MATCHES, index.matches)
-        out = out.withColumn("benchmark_items", F.concat("benchmark_items", "more_benchmark_items"))
-    return out.drop("more_benchmark_items")
+        out = with_text_column(out, more, MATCHES, index.matches)
+        out = out.withColumn("benchmark_items", F.concat("benchmark_items", more))
+    return out.drop(more)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

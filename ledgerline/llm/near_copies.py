@@ -243,10 +243,15 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts have no shingles and no links.  Texts under one repeated ``doc_id``
     each have their own links.  A row without ``doc_id`` may link others; its
     ``component_id`` is null if no document of its group has an id.
+
+    ``version`` is a hash of the text, which tells rows of one ``doc_id`` apart.
+    ``is_first`` marks the group's row with the smallest id (and then version), and
+    rows that repeat it; a text without words is always its own first.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = texts.withColumn("version", F.xxhash64("text"))
 
     def row(shingles):
         return len(shingles), _set_hash(shingles), meeting_values(shingles, similarity.percent).view(np.int64)
@@ -264,17 +269,20 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members, _ = saved(_sharing(described.select("node", F.explode("keys").alias("key"))).distinct())
     sketches = broadcast_if_small(described.select("node", "n", "sketch"), n_likely, SKETCH_ROWS)
     components = _link_members(members, sketches, sets, similarity.percent)
-    grouped = scanned.select("doc_id", F.col("n").alias("n_shingles"), "node").join(components, "node", "left")
+    grouped = scanned.select("doc_id", "version", F.col("n").alias("n_shingles"), "node").join(components, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
-    first = grouped.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    first = grouped.filter("n_shingles > 0").groupBy("component").agg(F.min(place).alias("first"))
     return grouped.join(first, "component", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        "version",
+        ((F.col("n_shingles") == 0) | place.eqNullSafe(F.col("first"))).alias("is_first"),
     )
 
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine in ten of their three-word shingles."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_copy_groups(docs, Similarity(words=3, percent=90))
+    return near_copy_groups(docs, Similarity(words=3, percent=90)).select("doc_id", "n_shingles", "component_id")

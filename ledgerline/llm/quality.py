@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,8 +127,30 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
-def fit_machine(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.05, penalty: float = 2e-5):
-    """Fit a model to a bounded list of texts and their 0/1 labels.
+def _sample_inputs(sample: DataFrame) -> DataFrame:
+    """``doc_id`` and ``quality`` of every row, with what ``text_inputs`` finds in its ``text``."""
+
+    def describe(batches):
+        for batch in batches:
+            for begin, end, data, bounds in text_blocks(batch.column("text")):
+                first, buckets, values, statistics = text_inputs(data, bounds)
+                offsets, steps = pa.array(first.astype(np.int32)), np.arange(end - begin + 1, dtype=np.int32)
+                columns = [
+                    *(batch.column(c).slice(begin, end - begin) for c in ("doc_id", "quality")),
+                    pa.ListArray.from_arrays(offsets, pa.array(buckets.astype(np.int32))),
+                    pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.float32))),
+                    pa.ListArray.from_arrays(pa.array(steps * statistics.shape[1]), pa.array(statistics.ravel())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "buckets", "amounts", "statistics"])
+
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    return sample.select("doc_id", F.col("quality").cast("int").alias("quality"), "text").mapInArrow(
+        describe, f"doc_id {kind}, quality int, buckets array<int>, amounts array<float>, statistics array<double>"
+    )
+
+
+def fit_machine(sample: pa.Table, epochs: int = 12, rate: float = 0.05, penalty: float = 2e-5) -> QualityModel:
+    """Fit a model to the inputs and 0/1 labels of a bounded list of texts.
 
     Weights follow AdaGrad steps on the logistic loss over small batches in a
     fixed random order, so equal input gives an equal model.  Without texts
@@ -141,16 +164,18 @@ def fit_machine(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: flo
         np.zeros(n_inputs, np.float32),
         rng.normal(0, 0.01, (n_inputs, FACTORS)).astype(np.float32),
     )
-    if not len(labels):
+    if not len(sample):
         model.factors[:] = 0
         return model
-    blocks = [text_inputs(data, bounds) for _, _, data, bounds in text_blocks(texts)]
-    model.edges = np.quantile(np.concatenate([b[3] for b in blocks]), np.arange(1, BINS) / BINS, axis=0).T.copy()
-    rows = []
-    for block in blocks:
-        first, inputs, values = _with_bins(*block, model.edges)
-        rows += [(inputs[a:b].astype(np.int32), values[a:b].astype(np.float32)) for a, b in zip(first[:-1], first[1:])]
-    blocks.clear()
+    labels = sample.column("quality").to_numpy().astype(np.float32)
+    buckets, amounts, statistics = (sample.column(c).combine_chunks() for c in ("buckets", "amounts", "statistics"))
+    first = np.concatenate(([0], np.cumsum(pc.list_value_length(buckets).to_numpy())))
+    statistics = statistics.flatten().to_numpy().reshape(len(labels), -1)
+    model.edges = np.quantile(statistics, np.arange(1, BINS) / BINS, axis=0).T.copy()
+    first, inputs, values = _with_bins(
+        first, buckets.flatten().to_numpy(), amounts.flatten().to_numpy(), statistics, model.edges
+    )
+    rows = [(inputs[a:b], values[a:b]) for a, b in zip(first[:-1], first[1:])]
     squares = [np.full(n_inputs, 1e-3, np.float32), np.full((n_inputs, FACTORS), 1e-3, np.float32)]
     for _ in range(epochs):
         order = rng.permutation(len(rows))
@@ -194,11 +219,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "quality")
         .agg(F.min("text").alias("text"))
-        .orderBy("doc_id")
-        .select("text", "quality")
-        .toArrow()
     )
-    return fit_machine(pa.concat_arrays(sample.column("text").chunks or [pa.array([], pa.string())]), sample.column("quality").to_numpy().astype(np.float32))
+    # Texts stay on the executors; what comes back has at most WORD_BUCKETS numbers for each.
+    return fit_machine(_sample_inputs(sample).orderBy("doc_id").toArrow())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

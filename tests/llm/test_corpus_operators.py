@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,11 +51,12 @@ def test_licenses(spark):
 
 def test_quality_learns_and_scores_odd_texts(spark):
     texts = [" ".join(np.random.default_rng(i).choice(WORDS, 40)) + (" $$$" * 20 if i % 2 else ".") for i in range(300)]
-    model = quality.fit_machine(pa.array(texts[:200]), np.array([1.0 - i % 2 for i in range(200)]))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)] + [(None, 1), (900, None)], "doc_id long, quality int")
+    model = quality.train_quality_model(docs(spark, texts), labels)
     scores = [r.quality_score for r in quality.score_quality(docs(spark, texts[200:] + ODD), model).orderBy("doc_id").collect()]
     assert np.mean([(s > 0.5) == (i % 2 == 0) for i, s in enumerate(scores[:100])]) > 0.95
     assert all(0 <= s <= 1 for s in scores)
-    nothing = quality.fit_machine(pa.array([], pa.string()), np.zeros(0))
+    nothing = quality.train_quality_model(docs(spark, texts), labels.limit(0))
     assert quality.score_quality(docs(spark, ["a"]), nothing).first().quality_score == 0.5
 
 
