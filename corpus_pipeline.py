@@ -28,9 +28,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    others = near_copy_groups(docs).filter("doc_id != component_id").select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(others, others.count()), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep one row: that with the smallest id.
+
+    Rows that repeat an id and text count as copies too, with or without an id.
+    Null, empty and blank texts all stay.
+    """
+    groups = near_copy_groups(docs).select("doc_id", "version", "n_shingles", "is_first").checkpoint()
+
+    def of(rows: DataFrame) -> tuple[DataFrame, int]:
+        listed = rows.select(F.col("doc_id").alias("listed_id"), F.col("version").alias("listed_version")).checkpoint()
+        return listed, listed.count()
+
+    def matched(rows: DataFrame, listed: DataFrame, n: int, how: str) -> DataFrame:
+        same = rows["doc_id"].eqNullSafe(F.col("listed_id")) & (F.xxhash64(rows["text"]) == F.col("listed_version"))
+        return rows.join(broadcast_if_small(listed, n), same, how)
+
+    others, n_others = of(groups.filter("not is_first").distinct())
+    repeats = groups.filter("is_first and n_shingles > 0").groupBy("doc_id", "version").count().filter("count > 1")
+    repeated, n_repeated = of(repeats)
+    kept = matched(docs, others, n_others, "left_anti")
+    if not n_repeated:
+        return kept
+    once = matched(kept, repeated, n_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(kept, repeated, n_repeated, "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
