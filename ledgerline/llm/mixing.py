@@ -5,6 +5,10 @@ Each source gets a share of all words by its weight, but no more than
 by weight.  A source's repetition rate is its target over its size: each of its
 documents is taken floor(rate) times, and once more with the probability of the
 remaining fraction, drawn from a hash of the document so that reruns agree.
+
+The hash puts every document on a circle, and an arc as long as the fraction
+takes those on it.  Wherever the arc begins, each document has the same chance;
+each source begins where its words come nearest to the target.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from ledgerline.session import checkpoint_root
 
 WEIGHTS = (1, 2, 3)  # given to the sources in the order of their names, repeating
 MAX_REPEATS = 3
+ARC_STARTS = 1024  # places of the circle where a source's arc may begin
 
 
 def word_count(text: Column) -> Column:
@@ -54,6 +59,27 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     )
 
 
+def _arc_starts(on_circle: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``arc_start``, where the arc's documents bring ``source`` nearest to its target.
+
+    ``on_circle`` has the words ``size`` of each ``source`` at each ``place``.
+    """
+    around = F.explode(F.array(F.lit(0), F.lit(ARC_STARTS)))
+    # Places in units of the arc's length, so the arc from each place is a range of length 1.
+    length = F.greatest(F.col("rate") - F.floor("rate"), F.lit(1e-9)) * ARC_STARTS
+    arc = Window.partitionBy("of").orderBy("scaled").rangeBetween(0, 1)
+    placed = (
+        on_circle.join(targets, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("turn", around)
+        .withColumn("scaled", (F.col("place") + F.col("turn")) / length)
+        .withColumn("taken", F.floor("rate") * F.col("source_size") + F.sum("size").over(arc))
+        .filter("turn = 0")
+    )
+    best = F.min_by("place", F.struct(F.abs(F.col("taken") - F.col("target")), "place"))
+    starts = placed.groupBy("source").agg((best / ARC_STARTS).alias("arc_start"))
+    return targets.join(starts, F.col("source").eqNullSafe(F.col("of"))).drop("source")
+
+
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Each row of ``docs`` as ``doc``, with its ``size``, its source's numbers and its ``copies``.
 
@@ -62,10 +88,17 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "of").checkpoint()
+
+    def draw(doc_id, text):
+        return F.pmod(F.xxhash64(F.lit("mix"), doc_id, text), F.lit(1 << 52)) / float(1 << 52)
+
+    place = F.floor(draw("doc_id", "text") * ARC_STARTS).alias("place")
+    on_circle = docs.groupBy("source", place).agg(F.sum(word_count(F.col("text"))).alias("size")).checkpoint()
+    targets = source_targets(on_circle.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     rate = F.least(F.lit(float(max_repeats)), F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    draw = F.pmod(F.xxhash64(F.lit("mix"), "doc.doc_id", "doc.text"), F.lit(1 << 52)) / float(1 << 52)
+    targets = targets.withColumn("rate", rate).withColumnRenamed("source", "of").checkpoint()
+    targets = _arc_starts(on_circle, targets).checkpoint()
+    from_start = F.pmod(draw("doc.doc_id", "doc.text") - F.col("arc_start") + 1, F.lit(1.0))
     return (
         docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
         .join(broadcast_if_small(targets, targets.count()), F.col("doc.source").eqNullSafe(F.col("of")))
@@ -74,7 +107,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
             word_count(F.col("doc.text")).alias("size"),
             "source_size",
             "target",
-            (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies"),
+            (F.floor("rate") + (from_start < F.col("rate") - F.floor("rate")).cast("long")).alias("copies"),
         )
     )
 

@@ -70,6 +70,10 @@ def test_mix_targets_and_copies(spark):
     plan = mixing.plan_mix(rows)
     assert mixing.mix_sources(rows).count() == plan.agg(F.sum("copies")).first()[0]
     assert mixing.mix_sources(rows.limit(0)).count() == 0
+    # Documents of 1 to 60 words: each source comes within a small document of its target.
+    many = spark.range(400).selectExpr("id AS doc_id", "repeat('a ', int(1 + id % 60)) AS text", "if(id < 50, null, string(id % 3)) AS source")
+    plan = mixing.plan_mix(many).groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) < 20 for r in plan.collect())
 
 
 def test_chats_keep_only_the_longest_log(spark):
