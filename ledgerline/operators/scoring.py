@@ -1,28 +1,27 @@
 """Scoring from a stored coefficient table.
 
-A per-class logistic model is a table of (class_name, feature, weight):
-the intercept, one weight per number and one per word term.  Scoring is
-relational:
+A per-class logistic model is a table of (class_name, feature, weight): the
+intercept, one weight per number and one per word term.  Every line gets one
+array of scores, one for each class, in a single scan:
 
 * the per-class intercept and number weights (one small row per class,
-  bounded by the label catalog) are read to the driver and applied to every
-  line as a literal array, giving each (line, class) its base score without
-  a join;
-* term weights are joined to each token occurrence where it sits - a
-  broadcast join when the counted weight table is small; a larger table is
-  joined by a shuffle after counting terms per line, where adaptive
-  execution splits the partition of a hot term;
-* base scores and term contributions are summed per (line, class).  A
-  line's rows come from one partition, so the partial aggregation yields
-  final sums and the one shuffle moves exactly the output rows.
+  bounded by the label catalog) become literals of one array expression;
+* term weights, if their counted table is small, are sent to the tasks as one
+  list of class weights per term, and each line adds up the lists of its words;
+* a larger table is joined to the counted terms of each line by a shuffle,
+  where adaptive execution splits the partition of a hot term.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import schema
 from ledgerline.functions.labels import CATALOG_LIMIT
@@ -33,6 +32,7 @@ from ledgerline.operators.layout import BROADCAST_ROW_LIMIT
 from ledgerline.sources.csv_files import csv_sink
 
 INTERCEPT = "(intercept)"
+BLOCK_WORDS = 20_000  # words whose weights are added up at once
 
 
 def normalise_coefficients(
@@ -58,8 +58,7 @@ def normalise_coefficients(
 def base_weights(coefficients: DataFrame, numeric_columns: Sequence[str]) -> list[tuple]:
     """(class_name, intercept, w_1..w_d) per class, read to the driver (size-checked)."""
     pivoted = (
-        coefficients.where(F.col("kind") != F.lit("term"))
-        .groupBy("class_name")
+        coefficients.groupBy("class_name")
         .agg(
             F.max(F.when(F.col("kind") == "intercept", F.col("weight"))).alias("w0"),
             *[
@@ -84,91 +83,117 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def score_rows(
-    numbers: DataFrame,
-    term_occurrences: DataFrame | None,
+class TermWeights:
+    """Class weights per term as flat arrays, for adding up the words of many lines at once."""
+
+    def __init__(self, weights: pa.Table, class_names: Sequence[str]):
+        weights = weights.combine_chunks().sort_by("feature")
+        terms = weights.column("feature").combine_chunks().dictionary_encode()
+        self.terms = terms.dictionary
+        # Sorted by term, so the terms' numbers ascend.
+        self.first = np.searchsorted(terms.indices.to_numpy(), np.arange(len(self.terms) + 1))
+        place = pc.index_in(weights.column("class_name"), value_set=pa.array(class_names, pa.string()))
+        self.place, self.weight = place.to_numpy(), weights.column("weight").to_numpy()
+        self.n_classes = len(class_names)
+
+    def sums(self, words: pa.Array) -> np.ndarray:
+        """(lines, classes): the weights of each line's words, as often as they occur."""
+        code = pc.fill_null(pc.index_in(words.flatten(), value_set=self.terms), -1).to_numpy()
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))))
+        out = np.zeros((len(words), self.n_classes))
+        begin = 0
+        while begin < len(words):
+            end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + BLOCK_WORDS, side="right")) - 1)
+            own = code[bounds[begin] : bounds[end]]
+            line = np.repeat(np.arange(end - begin), np.diff(bounds[begin : end + 1]))[own >= 0]
+            own = own[own >= 0]
+            times = self.first[own + 1] - self.first[own]
+            entry = np.repeat(self.first[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            cell = np.repeat(line, times) * self.n_classes + self.place[entry]
+            out[begin:end] = np.bincount(cell, self.weight[entry], (end - begin) * self.n_classes).reshape(end - begin, -1)
+            begin = end
+        return out
+
+
+def line_scores(
+    lines: DataFrame,
+    numbers: Sequence[Column],
+    terms: Column | None,
     coefficients: DataFrame,
     numeric_columns: Sequence[str] = schema.NUMERIC_COLUMNS,
-    key: str = schema.KEY,
-) -> DataFrame:
-    """(key, class_name, probability) for every line of ``numbers`` and every class.
-
-    ``numbers`` holds (key, numeric columns) already filled;
-    ``term_occurrences`` holds one (key, term) row per token occurrence, or
-    is None for number-only models.  With a broadcast weight table each
-    occurrence is joined where it is and summed into the per-(line, class)
-    partial aggregate, so the only shuffle carries the output rows; a weight
-    table too large to broadcast is joined after counting terms per line.
+    keep: Sequence[str] = (schema.KEY,),
+) -> tuple[DataFrame, list[str]]:
+    """``keep`` columns and ``scores``, one per class before the logistic function; and the classes.
+
+    ``numbers`` are the filled values of ``numeric_columns`` (a null adds
+    nothing), ``terms`` is each line's array of words, with repeats, or None.
+    The first column of ``keep`` is the lines' key.
     """
+    spark = lines.sparkSession
     classes = base_weights(coefficients, numeric_columns)
-    class_array = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("class_name"),
-                F.lit(float(w0)).alias("w0"),
-                *[F.lit(float(w)).alias(f"w_{c}") for c, w in zip(numeric_columns, ws)],
-            )
-            for name, w0, *ws in classes
-        ]
-    )
-    linear = F.col("c.w0")
-    for c in numeric_columns:
-        linear = linear + F.coalesce(F.col(f"c.w_{c}") * F.col(c), F.lit(0.0))
-    base = numbers.select(key, *numeric_columns, F.explode(class_array).alias("c")).select(
-        key, F.col("c.class_name").alias("class_name"), linear.alias("z")
-    )
-    parts = base
-    if term_occurrences is not None:
-        term_w = coefficients.where(F.col("kind") == "term").select(
-            F.col("feature").alias("term"), "class_name", "weight"
-        )
-        n_term_w = term_w.count()
-        if 0 < n_term_w <= BROADCAST_ROW_LIMIT:
-            contrib = term_occurrences.join(F.broadcast(term_w), "term").select(
-                key, "class_name", F.col("weight").alias("z")
-            )
-            parts = base.unionByName(contrib)
-        elif n_term_w:
-            counted = term_occurrences.groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
-            contrib = counted.join(term_w, "term").select(
-                key, "class_name", (F.col("n") * F.col("weight")).alias("z")
-            )
-            parts = base.unionByName(contrib)
-    return (
-        parts.groupBy(key, "class_name")
-        .agg(F.sum("z").alias("z"))
-        .select(key, "class_name", sigmoid(F.col("z")).alias("probability"))
+    names = [c[0] for c in classes]
+    values = [F.coalesce(n, F.lit(0.0)) for n in numbers]
+    base = F.array(*(sum((F.lit(float(w)) * v for w, v in zip(ws, values)), F.lit(float(w0))) for _, w0, *ws in classes))
+    by_term = coefficients.where(F.col("kind") == "term").select("feature", "class_name", F.col("weight").cast("double"))
+    n_weights = by_term.count() if terms is not None else 0
+    if not n_weights:
+        return lines.select(*keep, base.cast("array<double>").alias("scores")), names
+    if n_weights > BROADCAST_ROW_LIMIT:
+        return _joined_scores(lines.select(*keep, base.alias("base"), terms.alias("terms")), by_term, names, keep), names
+    shared = spark.sparkContext.broadcast(TermWeights(by_term.toArrow(), names))
+
+    def add(batches):
+        for batch in batches:
+            base = batch.column("base").flatten().to_numpy().reshape(batch.num_rows, -1)
+            scores = base + shared.value.sums(batch.column("terms"))
+            bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * scores.shape[1])
+            columns = [batch.column(c) for c in keep] + [pa.ListArray.from_arrays(bounds, pa.array(scores.ravel()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "scores"])
+
+    kinds = T.StructType([*(lines.schema[c] for c in keep), T.StructField("scores", T.ArrayType(T.DoubleType()))])
+    return lines.select(*keep, base.alias("base"), terms.alias("terms")).mapInArrow(add, kinds), names
+
+
+def _joined_scores(lines: DataFrame, by_term: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``line_scores`` for a weight table that is too large to send to every task."""
+    key = keep[0]
+    counted = lines.select(key, F.explode("terms").alias("feature")).groupBy(key, "feature").agg(F.count("*").alias("n"))
+    parts = counted.join(by_term, "feature").groupBy(key, "class_name").agg(F.sum(F.col("n") * F.col("weight")).alias("z"))
+    found = parts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("class_name", "z"))).alias("found"))
+    added = F.zip_with("base", F.lit(list(names)), lambda z, c: z + F.coalesce(F.try_element_at("found", c), F.lit(0.0)))
+    joined = lines.drop("terms").join(found, key, "left")
+    return joined.select(*keep, F.when(F.col("found").isNull(), F.col("base")).otherwise(added).alias("scores"))
+
+
+def score_rows(scored: DataFrame, names: Sequence[str], key: str = schema.KEY) -> DataFrame:
+    """(key, class_name, probability) for every line and class of ``line_scores``."""
+    pairs = F.arrays_zip(F.lit(list(names)).alias("class_name"), F.col("scores").alias("z"))
+    return scored.select(key, F.inline(pairs).alias("class_name", "z")).select(
+        key, "class_name", sigmoid(F.col("z")).alias("probability")
     )
 
 
-def token_occurrences(
-    lines: DataFrame,
-    rule: str = "words",
-    text_columns: Sequence[str] = schema.TEXT_COLUMNS,
-    key: str = schema.KEY,
-) -> DataFrame:
-    """(key, term): one row per token occurrence of each line's combined text."""
-    return lines.select(key, F.explode(tokens(combined_text(text_columns), rule)).alias("term"))
+def sentinel_scores(
+    lines: DataFrame, weights: DataFrame, keep: Sequence[str] = (schema.KEY,)
+) -> tuple[DataFrame, list[str]]:
+    """``line_scores`` with missing numbers as the sentinel and word-rule terms."""
+    numbers = [fill_sentinel(F.col(c)) for c in schema.NUMERIC_COLUMNS]
+    return line_scores(lines, numbers, tokens(combined_text()), normalise_coefficients(weights), keep=keep)
 
 
-def score_with_sentinel(
-    lines: DataFrame,
-    coefficients: DataFrame,
-    with_terms: bool = True,
-    key: str = schema.KEY,
-) -> DataFrame:
-    """Score lines with numbers filled by the sentinel and word-rule term counts."""
-    numbers = lines.select(key, *[fill_sentinel(F.col(c)).alias(c) for c in schema.NUMERIC_COLUMNS])
-    occurrences = token_occurrences(lines, "words", schema.TEXT_COLUMNS, key) if with_terms else None
-    return score_rows(numbers, occurrences, normalise_coefficients(coefficients), schema.NUMERIC_COLUMNS, key)
+def score_with_sentinel(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """(line_id, class_name, probability) of a stored model; see ``sentinel_scores``."""
+    return score_rows(*sentinel_scores(lines, weights))
+
+
+def model_weights(class_weights: DataFrame, model_id: int) -> DataFrame:
+    """(class_name, feature, weight) of one stored model."""
+    return class_weights.where(F.col("model_id") == F.lit(int(model_id))).select("class_name", "feature", "weight")
 
 
 def predict_probabilities(lines: DataFrame, class_weights: DataFrame, model_id: int = 12) -> DataFrame:
     """Probability per line and class of stored model ``model_id``."""
-    weights = class_weights.where(F.col("model_id") == F.lit(int(model_id))).select(
-        "class_name", "feature", "weight"
-    )
-    return score_with_sentinel(lines, weights)
+    return score_with_sentinel(lines, model_weights(class_weights, model_id))
 
 
 def predict_labels(lines: DataFrame, class_weights: DataFrame, model_id: int = 12) -> DataFrame:
@@ -199,8 +224,11 @@ def wide_csv_round_trip(predictions: DataFrame, path: str) -> DataFrame:
     wide = predictions.groupBy("run_id", schema.KEY).pivot("class_name", names).agg(F.first("probability"))
     csv_sink(wide, path)
     cells = [f"p{i}" for i in range(len(names))]
-    # Columns go by position, so names that differ in case only stay apart.
-    read = predictions.sparkSession.read.options(header=True, escape='"').csv(path).toDF("run_id", schema.KEY, *cells)
+    spark = predictions.sparkSession
+    # Names come from the file's first row; columns go by position, so names that differ in case only stay apart.
+    read = spark.read.options(header=True, escape='"').csv(path).toDF("run_id", schema.KEY, *cells)
+    heads = spark.read.options(header=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    names = list(heads.csv(path).first())[2:]
     return read.select(
         F.col("run_id").cast("long"), F.col(schema.KEY).cast("long"), F.posexplode(F.array(*cells)).alias("i", "p")
     ).select("run_id", schema.KEY, F.get(F.lit(names), F.col("i")).alias("class_name"), F.col("p").cast("double").alias("probability"))
