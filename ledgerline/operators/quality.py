@@ -53,17 +53,17 @@ def label_conflicts(
         )
         .where(F.col("n") > 1)
     )
-    long = per_content.select(
-        "n",
-        F.explode(
-            F.array(*[F.struct(F.lit(g).alias("label_group"), F.col(g).alias("k")) for g in groups])
-        ).alias("c"),
-    )
-    return long.groupBy(F.col("c.label_group").alias("label_group")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_copy_groups"),
-        F.count_if(F.col("c.k") > 1).cast("long").alias("n_conflict_groups"),
-        F.coalesce(F.sum(F.when(F.col("c.k") > 1, F.col("n"))), F.lit(0)).cast("long").alias("n_conflict_lines"),
-    )
+    def counts(group):
+        differ = F.col(group) > 1
+        return F.struct(
+            F.lit(group).alias("label_group"),
+            F.count(F.lit(1)).alias("n_copy_groups"),
+            F.count_if(differ).alias("n_conflict_groups"),
+            F.coalesce(F.sum(F.when(differ, F.col("n"))), F.lit(0)).cast("long").alias("n_conflict_lines"),
+        )
+
+    # One row of sums, so every group has its row even if no line has a copy.
+    return per_content.agg(F.array(*map(counts, groups)).alias("found")).select(F.inline("found"))
 
 
 def vocabulary_coverage(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import features, keys, metrics, profile, quality, scoring
+from ledgerline.operators import columns, features, keys, metrics, profile, quality, scoring, spending
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables
 
@@ -97,6 +97,21 @@ def predict_labels(spark: SparkSession, data_dir: str, model_id: int = 12) -> Da
     )
 
 
+def district_spending_report(
+    spark: SparkSession, data_dir: str, model_id: int = 12, output_path: str | None = None
+) -> DataFrame:
+    """Dollars per district and label value over all lines, with missing labels filled by a stored model.
+
+    Writes the holdout lines with their nine labels to ``output_path``.
+    """
+    catalog = tables.label_catalog(spark, data_dir)
+    weights = scoring.model_weights(tables.class_weights(spark, data_dir), model_id)
+    path = output_path or scratch_path(spark, "labelled-holdout")
+    spending.assign_labels(tables.holdout_lines(spark, data_dir, spread=True), catalog, weights).write.parquet(path)
+    known = spending.assign_labels(tables.budget_lines(spark, data_dir, spread=True), catalog, weights)
+    return spending.district_spending(known.unionByName(spark.read.parquet(path)))
+
+
 def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training numbers with missing values replaced by the sentinel."""
     return features.fill_numeric(tables.budget_lines(spark, data_dir))
@@ -112,6 +127,11 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_union(tables.budget_lines(spark, data_dir, spread=True))
 
 
+def align_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set: every line's saved features with its separately saved classes."""
+    return columns.training_set(tables.budget_lines(spark, data_dir, spread=True), tables.label_catalog(spark, data_dir))
+
+
 def fit_apply_features(
     spark: SparkSession, data_dir: str, state_path: str | None = None
 ) -> DataFrame:

@@ -46,10 +46,9 @@ COMMA_FIELD_PATTERN = r"," + "(" + FIELD_PATTERN + ")"
 # Field values that mean "missing".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "nan", "NaN", "NULL", "#N/A", "None")
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 TRAIN_COLUMNS: tuple[str, ...] = tuple(c for c in schema.BUDGET_LINE_COLUMNS if c not in (schema.KEY, schema.DISTRICT))
 HOLDOUT_COLUMNS: tuple[str, ...] = tuple(c for c in TRAIN_COLUMNS if c not in schema.LABEL_COLUMNS)
@@ -247,7 +246,7 @@ def file_cells(uploads: DataFrame) -> DataFrame:
 
     def is_number(name: Column, i: Column) -> Column:
         cells = F.filter(F.transform("values", lambda v: F.get(v, i)), lambda v: v.isNotNull())
-        return (F.size(cells) > 0) & F.forall(cells, lambda v: v.rlike(PLAIN_DECIMAL))
+        return (F.size(cells) > 0) & F.forall(cells, lambda v: v.rlike(DECIMAL_PATTERN))
 
     typed = rows.withColumn("numeric", F.transform("header", is_number))
     records = typed.select("upload_id", "header", "numeric", F.posexplode("values").alias("r", "v"))

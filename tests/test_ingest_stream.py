@@ -52,7 +52,8 @@ AWKWARD = (
     '9,"l1\r\nl2",N/A,3\r\n'
     "L-10,a,1,2\r\n"
     "11,too,many,fields,here\r\n"
-    "12,b,$12.00,4"
+    "12,b,$12.00,4\r\n"
+    '13,b,"1.5\n",4'
 )
 
 
@@ -66,8 +67,8 @@ def test_awkward_upload(spark):
         r["record_no"]: r.asDict()
         for r in U.checked_records(up, ("object_description", "fte", "total")).collect()
     }
-    assert [checked[i]["reason"] for i in range(1, 7)] == [
-        None, "bad_number", None, "bad_key", "field_count", "bad_number"
+    assert [checked[i]["reason"] for i in range(1, 8)] == [
+        None, "bad_number", None, "bad_key", "field_count", "bad_number", "bad_number"
     ]
     assert checked[1]["object_description"] is None and checked[1]["fte"] == 1.5
     assert checked[2]["object_description"] == 'x "q", y'

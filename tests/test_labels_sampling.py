@@ -142,10 +142,11 @@ def test_histogram_path_selects_exact_size(spark, monkeypatch):
     keyed = spark.range(0, 5000).withColumnRenamed("id", "line_id").withColumn(
         "_p", F.md5(F.col("line_id").cast("string"))
     )
-    pred = S.lowest_priority_predicate(keyed, 1234, "_p", "line_id")
-    chosen = {r[0] for r in keyed.where(pred).select("line_id").collect()}
-    brute = {r[0] for r in keyed.orderBy("_p", "line_id").limit(1234).select("line_id").collect()}
-    assert chosen == brute
+    for m in (3, 1234):
+        pred = S.lowest_priority_predicate(keyed, m, "_p", "line_id")
+        chosen = {r[0] for r in keyed.where(pred).select("line_id").collect()}
+        brute = {r[0] for r in keyed.orderBy("_p", "line_id").limit(m).select("line_id").collect()}
+        assert chosen == brute
 
 
 def test_downsampling_job_at_full_size(spark):

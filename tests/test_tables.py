@@ -147,6 +147,44 @@ def test_alignment_rejects_unmatched_keys(spark):
         align_features_labels(x, y.where("line_id = 1"))
     with pytest.raises(ValueError):
         align_features_labels(x.union(x), y)
+    nothing = spark.createDataFrame([(None, 0.5)], "line_id long, fte double")
+    with pytest.raises(ValueError):
+        align_features_labels(x.union(nothing), y.union(nothing.selectExpr("line_id", "'a'")))
+
+
+def test_saved_training_set_is_paired_without_a_shuffle(spark, capsys, monkeypatch):
+    from ledgerline.operators import columns
+
+    monkeypatch.setattr(columns, "ROWS_PER_BUCKET", 4000)
+    paired = table_jobs.align_features_labels(spark, SF_MID)
+    paired.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "out of 4" in plan and "Exchange" not in plan
+    assert_same_rows(paired, duck(SF_MID, columns.TRAINING_SET_SQL))
+
+
+def test_district_spending(spark, scratch_dir):
+    from ledgerline.operators.spending import DISTRICT_SPENDING_SQL
+
+    found = table_jobs.district_spending_report(spark, SF_MID, output_path=scratch_dir + "/labelled")
+    assert_same_rows(found, duck(SF_MID, DISTRICT_SPENDING_SQL))
+    labelled = spark.read.parquet(scratch_dir + "/labelled")
+    assert labelled.dropna(subset=schema.LABEL_COLUMNS).count() == T.holdout_lines(spark, SF_MID).count()
+
+
+def test_weights_too_many_to_broadcast_score_alike(t, monkeypatch):
+    lines = t["holdout_lines"].orderBy("line_id").limit(200)
+    expected = scoring.predict_probabilities(lines, t["class_weights"]).toPandas()
+    monkeypatch.setattr(scoring, "BROADCAST_ROW_LIMIT", 10)
+    assert_same_rows(scoring.predict_probabilities(lines, t["class_weights"]), expected)
+
+
+def test_groups_without_copies_have_zero_conflicts(t):
+    from ledgerline.operators.quality import label_conflicts
+
+    found = label_conflicts(t["budget_lines"].limit(1), t["label_catalog"]).collect()
+    assert sorted(r.label_group for r in found) == sorted(schema.LABEL_COLUMNS)
+    assert {tuple(r)[1:] for r in found} == {(0, 0, 0)}
 
 
 def test_feature_pipeline_matches_feature_rows(t, scratch_dir):
