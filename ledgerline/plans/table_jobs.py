@@ -83,6 +83,15 @@ def grouped_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value each prediction run gives to lines of each true value."""
+    return metrics.label_confusion(
+        tables.predictions(spark, data_dir),
+        tables.budget_lines(spark, data_dir),
+        tables.label_catalog(spark, data_dir),
+    )
+
+
 def predict_probabilities(spark: SparkSession, data_dir: str, model_id: int = 12) -> DataFrame:
     """Holdout probabilities from stored model ``model_id``."""
     return scoring.predict_probabilities(

@@ -172,6 +172,10 @@ def test_district_spending(spark, scratch_dir):
     assert labelled.dropna(subset=schema.LABEL_COLUMNS).count() == T.holdout_lines(spark, SF_MID).count()
 
 
+def test_label_confusion(spark):
+    assert_same_rows(table_jobs.label_confusion(spark, SF_MID), duck(SF_MID, metrics.LABEL_CONFUSION_SQL))
+
+
 def test_weights_too_many_to_broadcast_score_alike(t, monkeypatch):
     lines = t["holdout_lines"].orderBy("line_id").limit(200)
     expected = scoring.predict_probabilities(lines, t["class_weights"]).toPandas()
