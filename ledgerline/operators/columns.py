@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schema
-from ledgerline.operators.features import FEATURE_UNION_SQL, fit_features
+from ledgerline.operators.features import FEATURE_UNION_SQL
 from ledgerline.operators.labels import ONE_HOT_LABELS_SQL, one_hot_labels
+from ledgerline.operators.stages import feature_pipeline
 from ledgerline.session import scratch_path
 
 ROWS_PER_BUCKET = 1_000_000
@@ -53,15 +55,15 @@ def align_features_labels(features: DataFrame, labels: DataFrame, key: str = sch
     return features.hint("merge").join(labels.hint("merge"), key)
 
 
-def save_features(lines: DataFrame, n_buckets: int, path: str | None = None) -> DataFrame:
+def save_features(lines: DataFrame, n_buckets: int, pipeline_path: str | None = None) -> DataFrame:
     """Save one row per line: its key, and its feature ``positions`` and ``values`` in order.
 
-    Means and vocabulary are fitted on the same lines.
+    The pipeline that makes them is fitted on the same lines and saved, too, so
+    new lines can get the same features.
     """
-    cells = F.sort_array(F.collect_list(F.struct("position", "value")))
-    packed = fit_features(lines).sparse_rows(lines).groupBy(schema.KEY).agg(cells.alias("cells"))
-    rows = packed.select(schema.KEY, F.col("cells.position").alias("positions"), F.col("cells.value").alias("values"))
-    return save_by_key(rows, n_buckets, path=path)
+    path = pipeline_path or scratch_path(lines.sparkSession, "feature-pipeline")
+    feature_pipeline().fit(lines).save(path)
+    return save_by_key(PipelineModel.load(path).transform(lines), n_buckets)
 
 
 def training_set(lines: DataFrame, catalog_df: DataFrame) -> DataFrame:

@@ -191,31 +191,21 @@ def test_groups_without_copies_have_zero_conflicts(t):
     assert {tuple(r)[1:] for r in found} == {(0, 0, 0)}
 
 
-def test_feature_pipeline_matches_feature_rows(t, scratch_dir):
-    """The MLlib pipeline gives the same vectors as the sparse feature rows."""
+def test_saved_feature_pipeline_matches_feature_rows(t, scratch_dir):
     from pyspark.ml import PipelineModel
 
-    from ledgerline.models.stages import TableFunction, feature_pipeline
+    from ledgerline.operators.stages import TableFunction, feature_pipeline
 
     train = t["budget_lines"]
     holdout = t["holdout_lines"].orderBy("line_id").limit(300)
-    model = feature_pipeline().fit(train)
-    model.write().overwrite().save(scratch_dir + "/pipe")
-    again = PipelineModel.load(scratch_dir + "/pipe")
-    vectors = {r["line_id"]: r["features"] for r in again.transform(holdout).select("line_id", "features").collect()}
-    rows = features.fit_apply_features(train, holdout, scratch_dir + "/state").collect()
-    expected = {}
-    for r in rows:
-        expected.setdefault(r["line_id"], {})[r["position"]] = r["value"]
-    assert set(vectors) == set(expected)
-    for key, vec in vectors.items():
-        dense = {i: v for i, v in enumerate(vec.toArray()) if v != 0 or i < 2}
-        want = {p: v for p, v in expected[key].items() if v != 0 or p < 2}
-        assert dense.keys() == want.keys()
-        for p in want:
-            assert math.isclose(dense[p], want[p], rel_tol=1e-9)
+    feature_pipeline().fit(train).write().overwrite().save(scratch_dir + "/pipe")
+    packed = PipelineModel.load(scratch_dir + "/pipe").transform(holdout)
+    rows = packed.select("line_id", F.inline(F.arrays_zip("positions", "values"))).toDF("line_id", "position", "value")
+    assert_same_rows(rows, features.fit_apply_features(train, holdout, scratch_dir + "/state").toPandas())
     stage = TableFunction(lambda df: df.select("line_id"))
     assert stage.transform(holdout).columns == ["line_id"]
+    with pytest.raises(ValueError):
+        stage.save(scratch_dir + "/unnamed")
 
 
 def test_quality_reports_match_sql(spark):
