@@ -29,6 +29,9 @@ from ledgerline.llm.words import (
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
+LONG_WORDS = 16  # words without a mark after which some words break a sentence by themselves
+BREAKING = 8  # one word in so many does
+BREAK_AFTER = 64  # words after which any word does
 
 _STOPS = np.zeros(256, dtype=bool)
 _STOPS[list(b".!?,;:")] = True
@@ -41,7 +44,8 @@ def sentence_spans(data: np.ndarray, bounds: np.ndarray):
 
     A sentence ends where a line break, or a punctuation mark and white space, follow a word.
     Commas count too: with short pieces, a span fits into any passage that is
-    much longer than ``MIN_WORDS``, wherever its copies were cut off.
+    much longer than ``MIN_WORDS``, wherever its copies were cut off.  Where no mark
+    comes for long, a sentence also ends before certain words, which copies share.
     """
     low = lower_latin(data)
     starts, ends, text_first = find_words(low, bounds, ALPHANUMERIC)
@@ -57,6 +61,9 @@ def sentence_spans(data: np.ndarray, bounds: np.ndarray):
     begins = np.diff(text_first) > 0
     new = np.concatenate(([True], stop))
     new[text_first[:-1][begins]] = True
+    words, number = hash_spans(low, starts, ends), np.arange(n)
+    since = number - np.maximum.accumulate(np.where(new, number, 0))
+    new |= (since >= LONG_WORDS) & ((words % np.uint64(BREAKING) == 0) | (since % BREAK_AFTER == 0))
     first = np.flatnonzero(new)
     after = np.append(first[1:], n)
     text = np.searchsorted(bounds, starts[first], side="right") - 1
@@ -68,7 +75,7 @@ def sentence_spans(data: np.ndarray, bounds: np.ndarray):
     whole &= text[last] == text
     at, last = np.flatnonzero(whole), last[whole]
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(hash_spans(low, starts, ends) * powers_of(BASE, n), out=sums[1:])
+    np.cumsum(words * powers_of(BASE, n), out=sums[1:])
     hashes = mix((sums[after[last]] - sums[first[at]]) * powers_of(INVERSE, n)[first[at]])
     from_byte = starts[first[at]]
     next_start = np.append(starts, len(data))[after[last]]
@@ -103,6 +110,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_removed")
     spans = all_spans(docs)
     place = F.struct("doc_id", "version", "start")
+    own = "removed"
+    while any(c.lower().startswith(own) for c in docs.columns):
+        own += "_"
     # A passage that very many documents share is counted before the shuffle.
     repeated = (
         spans.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("last")).filter("origin < last")
@@ -111,18 +121,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         spans.join(repeated.select("span", "origin"), "span")
         .filter(place != F.col("origin"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
-        .withColumnsRenamed({"doc_id": "removed_id", "version": "removed_version"})
+        .agg(F.collect_set(F.struct("start", "end")).alias(own))
+        .withColumnsRenamed({"doc_id": f"{own}_id", "version": f"{own}_version"})
     )
     names = docs.columns
-    same = (docs["doc_id"] == removed["removed_id"]) & (F.xxhash64(docs["text"]) == removed["removed_version"])
-    joined = docs.join(removed, same, "left").select(*(docs[c] for c in names), "removed")
+    same = (docs["doc_id"] == removed[f"{own}_id"]) & (F.xxhash64(docs["text"]) == removed[f"{own}_version"])
+    joined = docs.join(removed, same, "left").select(*(docs[c] for c in names), own)
 
     def cut(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             counts = [0] * len(texts)
-            for i, spots in enumerate(batch.column("removed").to_pylist()):
+            for i, spots in enumerate(batch.column(own).to_pylist()):
                 if spots:
                     data = np.frombuffer(texts[i].encode(), np.uint8)
                     keep = np.ones(len(data), dtype=bool)

@@ -147,6 +147,16 @@ def test_second_places_of_a_passage_are_cut(spark):
     assert passage[:60] not in found[6].text and prose(3)[:-9] in found[6].text and prose(4)[-50:] in found[6].text
 
 
+def test_passages_without_marks_are_cut(spark):
+    plain = prose(1, 200)[:-1]
+    texts = [plain, plain, f"{prose(2, 90)[:-1]} {plain} {prose(3, 50)[:-1]}", "a " * 200, "a " * 200]
+    table = docs(spark, texts).withColumnRenamed("spans", "removed")
+    found = {r.doc_id: r for r in passages.remove_repeated_passages(table).collect()}
+    left = [len(found[i].text.split()) for i in range(5)]
+    assert found[0].text == plain and left[1] < 80 and 140 <= left[2] < 240 and left[4] < 80
+    assert all(found[i].removed == "own" for i in range(5))
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_near_copies_equal_brute_force(spark, words, percent):
     rng = np.random.default_rng(3)
