@@ -1,11 +1,15 @@
 """Benchmark decontamination: find benchmark items in whole texts by SimHash.
 
-A copy that is similar enough still holds a run of the item's words unchanged,
-and the similarity says how long that run is at least (``sure_run``).  So every
-item gives the fingerprints of all its windows of that size, all windows of the
-same size are slid over every text, and equal fingerprints miss no copy,
-wherever it was edited or cut off.  What is found is verified by the exact
-similarity of word shingles, weighted by how often each occurs.
+Windows about as long as an item are slid over every text, and each one whose
+fingerprint differs from the item's in ``RADIUS`` bits at most is a candidate;
+an index by blocks of bits finds all of these.
+
+An edit can change more bits than that.  But a copy that is similar enough still
+holds a run of the item's words unchanged, and the similarity says how long that
+run is at least (``sure_run``).  So every item also gives the fingerprints of all
+its windows of that size, and equal ones miss no copy, wherever it was edited or
+cut off.  All candidates are verified by the exact similarity of word shingles,
+weighted by how often each occurs.
 
 Documents are never shuffled: the items, in blocks of a fixed number, travel
 to the texts.
@@ -29,6 +33,9 @@ SIMILARITY = 0.8
 ITEM_BLOCK = 20_000  # items that are sent to the texts at once
 WINDOWS = (5, 7, 10, 14, 20)  # words; sums of a window must fit into a byte
 LOOKUP_BITS = 22
+LONGEST_WINDOW = 255  # for the same reason
+RADIUS = 3  # bits in which fingerprints of item-sized windows may differ
+BLOCK_BITS = 64 // (RADIUS + 1)
 
 MATCHES = T.ArrayType(
     T.StructType(
@@ -114,18 +121,79 @@ def best_passage(item: np.ndarray, text: np.ndarray, middle: float) -> tuple[int
     return int(np.argmin(sums[: end + 1])), end
 
 
+def item_window(n_words: int) -> int:
+    """Size of the windows for an item: its own length, or up to a quarter less.
+
+    Items of similar length share a size, so that few sizes are slid over the texts.
+    """
+    size = SHINGLE
+    while (larger := size + size // 4 + 1) <= min(n_words, LONGEST_WINDOW):
+        size = larger
+    return size
+
+
+def _bit_block(prints: np.ndarray, number: int) -> np.ndarray:
+    return ((prints >> np.uint64(BLOCK_BITS * number)) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+
+
+class HammingIndex:
+    """Finds every stored fingerprint within ``RADIUS`` bits of a given one.
+
+    Fingerprints have one block of bits more than bits may differ, so those
+    within the radius agree in a whole block.
+    """
+
+    def __init__(self, prints: np.ndarray):
+        self.prints, self.blocks = prints, []
+        for number in range(RADIUS + 1):
+            value = _bit_block(prints, number)
+            times = np.bincount(value, minlength=1 << BLOCK_BITS)
+            self.blocks.append((np.argsort(value, kind="stable"), times.astype(np.int32), np.cumsum(times) - times))
+
+    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair within the radius once: place in ``prints``, stored entry, differing bits."""
+        found = []
+        for number, (order, stored, begins) in enumerate(self.blocks):
+            value = _bit_block(prints, number)
+            at = np.flatnonzero(stored[value])
+            times = stored[value[at]]
+            entry = order[np.repeat(begins[value[at]] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            at = np.repeat(at, times)
+            differing = prints[at] ^ self.prints[entry]
+            bits = np.bitwise_count(differing)
+            new = np.flatnonzero(bits <= RADIUS)
+            for earlier in range(number):  # a pair that agrees there has been found already
+                new = new[_bit_block(differing[new], earlier) != 0]
+            found.append((at[new], entry[new], bits[new]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _nearest_of_each_run(text: np.ndarray, start: np.ndarray, item: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Of windows that match an item at one place after the other, the nearest one's index."""
+    order = np.lexsort((start, item, text))
+    text, start, item, bits = text[order], start[order], item[order], bits[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > 1)
+    run = np.cumsum(new)
+    best = np.lexsort((bits, run))
+    return order[best[np.flatnonzero(new)]]
+
+
 class ItemIndex:
-    """Fingerprints of all windows of a bounded number of items, by window size."""
+    """Fingerprints of a bounded number of items, by window size."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, found = [], defaultdict(list)
+        self.items, found, whole = [], defaultdict(list), defaultdict(list)
         for item_id, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             words, _ = _words(data, np.array([0, len(data)]))
             if len(words) < SHINGLE:
                 continue
+            sums, long = bit_sums(words), item_window(len(words))
+            for offset in {0, len(words) - long}:
+                whole[long].append((fingerprints(sums[:, offset:], long)[0], len(self.items), offset))
             size = max(w for w in WINDOWS if w <= sure_run(len(words)))
-            prints = fingerprints(bit_sums(words), size)
+            prints = fingerprints(sums, size)
             found[size].append((prints, np.full(len(prints), len(self.items)), np.arange(len(prints))))
             self.items.append((item_id, len(words), _runs(words)))
         self.windows = {}
@@ -135,11 +203,22 @@ class ItemIndex:
             likely = np.zeros(1 << LOOKUP_BITS, dtype=bool)
             likely[prints & np.uint64(len(likely) - 1)] = True
             self.windows[size] = likely, prints[order], item[order], offset[order]
+        self.whole = {}
+        for size, entries in whole.items():
+            prints, item, offset = zip(*entries)
+            self.whole[size] = HammingIndex(np.array(prints, np.uint64)), np.array(item), np.array(offset)
 
     def candidates(self, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, first word, item) for every window that has the fingerprint of an item's."""
+        """(text, first word, item) for every window whose fingerprint is near enough to an item's."""
         found = set()
         sums = bit_sums(words)
+        for size, (index, item, offset) in self.whole.items():
+            at, entry, bits = index.near(fingerprints(sums, size))
+            text = np.searchsorted(first, at, side="right") - 1
+            inside = at + size <= first[text + 1]
+            text, start, item, bits = text[inside], (at - offset[entry])[inside], item[entry][inside], bits[inside]
+            best = _nearest_of_each_run(text, start, item, bits)
+            found.update(zip(text[best].tolist(), start[best].tolist(), item[best].tolist()))
         for size, (likely, known, item, offset) in self.windows.items():
             prints = fingerprints(sums, size)
             at = np.flatnonzero(likely[prints & np.uint64(len(likely) - 1)])

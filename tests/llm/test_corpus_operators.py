@@ -113,6 +113,32 @@ def test_benchmark_items_are_found_despite_an_edit(spark):
     assert found == {**{i: [] for i in range(5)}, 5: [9], 6: [9], 7: []}
 
 
+def test_all_fingerprints_within_the_radius_are_found():
+    rng = np.random.default_rng(4)
+    stored = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    stored[:20] = stored[20:40]  # repeated fingerprints
+    asked = np.repeat(stored, 8)
+    for i in range(len(asked)):
+        for bit in rng.choice(64, i % 8, replace=False):
+            asked[i] ^= np.uint64(1) << np.uint64(bit)
+    apart = np.bitwise_count(asked[:, None] ^ stored[None])
+    expected = sorted((i, j, apart[i, j]) for i, j in zip(*np.nonzero(apart <= contamination.RADIUS)))
+    assert len(expected) >= 1200
+    assert sorted(zip(*contamination.HammingIndex(stored).near(asked))) == expected
+    assert all(len(x) == 0 for x in contamination.HammingIndex(stored).near(asked[:0]))
+
+
+def test_item_sized_windows_find_whole_items():
+    for n in (5, 6, 23, 59, 255, 700):
+        words = [f"{w}{i}" for i, w in enumerate(np.random.default_rng(n).choice(WORDS, n))]
+        index = contamination.ItemIndex([(7, " ".join(words))])
+        assert all(n >= size >= min(n, 255) * 0.75 for size in index.whole)
+        index.windows = {}  # leaves the item-sized windows alone to find it
+        data = " ".join([*prose(1, 30).split(), *words, *prose(2, 30).split()]).encode()
+        found = index.matches(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0]
+        assert [(m["item_id"], m["first_word"], m["n_words"]) for m in found] == [(7, 30, n)]
+
+
 def test_benchmark_copies_edited_or_clipped_anywhere_equal_brute_force():
     rng = np.random.default_rng(8)
 
