@@ -5,8 +5,7 @@
   grouped by their full content - no pairs are formed - and each group keeps
   only the set of clean values per label group, bounded by the catalog.
 * ``vocabulary_coverage``: how much of the holdout text the training
-  vocabulary knows, per token rule; the vocabulary is broadcast only when
-  its counted size is small.
+  vocabulary knows, per token rule.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from ledgerline.functions.labels import clean_labels, load_catalog
 from ledgerline.functions.numeric import missing_as_null
 from ledgerline.functions.text import TOKEN_RULES, combined_text, tokens
 from ledgerline.operators import vocabulary as vocab_ops
-from ledgerline.operators.layout import broadcast_if_small
 from ledgerline.operators.labels import CLEAN_LINE_CLASSES_SQL
 
 MISSING = "(missing)"
@@ -69,37 +67,30 @@ def label_conflicts(
 def vocabulary_coverage(
     train: DataFrame, new_lines: DataFrame, text_columns: Sequence[str] = schema.TEXT_COLUMNS
 ) -> DataFrame:
-    """Per token rule: tokens of ``new_lines`` known to the vocabulary of ``train``."""
-    parts = []
-    for rule in TOKEN_RULES:
-        vocab = vocab_ops.distinct_terms(train, rule, text_columns).withColumn("known", F.lit(True))
-        n_vocab = vocab.count()
-        toks = new_lines.select(
-            schema.KEY, F.explode(tokens(combined_text(text_columns), rule)).alias("term")
-        )
-        marked = toks.join(broadcast_if_small(vocab, n_vocab), "term", "left").withColumn(
-            "known", F.coalesce(F.col("known"), F.lit(False))
-        )
-        per_line = marked.groupBy(schema.KEY).agg(
-            F.count(F.lit(1)).alias("t"), F.count_if("known").alias("k")
-        )
-        parts.append(
-            per_line.agg(
-                F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("n_tokens"),
-                F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("n_known"),
-                F.count_if(F.col("k") > 0).cast("long").alias("n_lines_known"),
-            ).select(
-                F.lit(rule).alias("tokenizer"),
-                "n_tokens",
-                "n_known",
-                F.lit(new_lines.count()).cast("long").alias("n_lines"),
-                "n_lines_known",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per token rule: tokens of ``new_lines`` known to the vocabulary of ``train``.
+
+    All rules work on the same pass over each table.
+    """
+    text = combined_text(text_columns)
+    by_rule = F.array(*(F.struct(F.lit(rule).alias("tokenizer"), tokens(text, rule).alias("terms")) for rule in TOKEN_RULES))
+
+    def terms(lines: DataFrame, *keep: str) -> DataFrame:
+        return lines.select(*keep, F.inline(by_rule)).select(*keep, "tokenizer", F.explode("terms").alias("term"))
+
+    known = terms(train).distinct().withColumn("known", F.lit(True))
+    # A line's repeats are counted before the join, so that a word of all lines moves once a line.
+    counted = terms(new_lines, schema.KEY).groupBy(schema.KEY, "tokenizer", "term").agg(F.count("*").alias("n"))
+    per_line = (
+        counted.join(known, ["tokenizer", "term"], "left")
+        .groupBy(schema.KEY, "tokenizer")
+        .agg(F.sum("n").alias("t"), F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("k"))
+    )
+    found = per_line.groupBy("tokenizer").agg(
+        F.sum("t").alias("n_tokens"), F.sum("k").alias("n_known"), F.count_if(F.col("k") > 0).alias("n_lines_known")
+    )
+    every = new_lines.agg(F.count("*").alias("n_lines")).select(F.explode(F.lit(list(TOKEN_RULES))).alias("tokenizer"), "n_lines")
+    filled = every.join(found, "tokenizer", "left").fillna(0, ["n_tokens", "n_known", "n_lines_known"])
+    return filled.select("tokenizer", "n_tokens", "n_known", "n_lines", "n_lines_known")
 
 
 # ---------------------------------------------------------------------------

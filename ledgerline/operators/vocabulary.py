@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schema
 from ledgerline.functions.text import TOKEN_RULES, combined_text, tokens
-from ledgerline.operators.layout import broadcast_if_small
+from ledgerline.operators.layout import BROADCAST_ROW_LIMIT
 from ledgerline.session import checkpoint_root
 
 
@@ -164,6 +164,27 @@ def term_counts(
     )
 
 
+def numbered_terms(
+    counts: DataFrame, vocabulary: DataFrame, n_terms: int, broadcast_terms: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """The rows of ``counts`` whose ``term`` is in ``vocabulary``, with its ``term_id``.
+
+    A vocabulary of at most ``broadcast_terms`` terms goes to every task.  A larger
+    one is split: the frequent terms, each of which stands in more than
+    1/``broadcast_terms`` of all rows, are fewer than that and still go to every
+    task; only the rows of rarer terms are shuffled, and no term fills a task.
+    """
+    vocabulary = vocabulary.select("term", "term_id")
+    if n_terms <= broadcast_terms:
+        return counts.join(F.broadcast(vocabulary), "term")
+    per_term = counts.groupBy("term").agg(F.count("*").alias("n_rows")).checkpoint()
+    n_rows = per_term.agg(F.sum("n_rows")).first()[0] or 0
+    frequent = per_term.filter(F.col("n_rows") * broadcast_terms > n_rows).select("term").join(vocabulary, "term", "left")
+    # Unknown frequent terms are listed too, so that their rows aren't shuffled either.
+    rare = counts.join(F.broadcast(frequent.select("term")), "term", "left_anti").join(vocabulary, "term")
+    return counts.join(F.broadcast(frequent.filter("term_id is not null")), "term").unionByName(rare)
+
+
 def bag_of_words(
     lines: DataFrame,
     vocabulary: DataFrame,
@@ -175,16 +196,12 @@ def bag_of_words(
     """(key, term, term_id, n) for every known term of every line.
 
     Terms outside ``vocabulary`` are ignored; lines without known terms give
-    no rows.  The vocabulary is broadcast only when its counted size is small;
-    beyond that the join shuffles on the term, and adaptive execution splits
-    the partition of a hot term (a word on a third of all lines) across tasks.
+    no rows.  See ``numbered_terms`` for vocabularies of any size.
     """
     if vocabulary_size_hint is None:
         vocabulary_size_hint = vocabulary.count()
-    vocab = broadcast_if_small(vocabulary.select("term", "term_id"), vocabulary_size_hint)
-    return term_counts(lines, rule, text_columns, key).join(vocab, "term").select(
-        key, "term", "term_id", "n"
-    )
+    counts = term_counts(lines, rule, text_columns, key)
+    return numbered_terms(counts, vocabulary, vocabulary_size_hint).select(key, "term", "term_id", "n")
 
 
 # ---------------------------------------------------------------------------

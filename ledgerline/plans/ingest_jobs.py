@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import labelled_files, restatements, scoring
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables, uploads
 from ledgerline.streaming.ingest import run_upload_ingest
@@ -91,3 +92,23 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a budget line's amount from one upload to the next."""
     return uploads.budget_revisions(tables.budget_uploads(spark, data_dir, spread=True))
+
+
+def spending_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollars per district and label value as known at the end of every month."""
+    return restatements.spending_as_reported(
+        tables.budget_uploads(spark, data_dir, spread=True), tables.label_catalog(spark, data_dir)
+    )
+
+
+def label_uploads(spark: SparkSession, data_dir: str, model_id: int = 12, output_path: str | None = None) -> DataFrame:
+    """Every record of the uploaded holdout files with nine labels from a stored model.
+
+    Writes each file, with the labels added, to ``output_path``.
+    """
+    return labelled_files.label_files(
+        tables.budget_uploads(spark, data_dir, spread=True).filter("kind = 'holdout'"),
+        tables.label_catalog(spark, data_dir),
+        scoring.model_weights(tables.class_weights(spark, data_dir), model_id),
+        output_path or scratch_path(spark, "labelled-uploads"),
+    )

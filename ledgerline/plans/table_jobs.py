@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import columns, features, keys, metrics, profile, quality, scoring, spending
+from ledgerline.operators import (
+    calibration,
+    columns,
+    drift,
+    explain,
+    features,
+    keys,
+    metrics,
+    profile,
+    quality,
+    scoring,
+    spending,
+)
 from ledgerline.session import scratch_path
 from ledgerline.sources import tables
 
@@ -164,3 +176,25 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.vocabulary_coverage(
         tables.budget_lines(spark, data_dir, spread=True), tables.holdout_lines(spark, data_dir, spread=True)
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the holdout lines has moved from the training lines."""
+    return drift.feature_drift(
+        tables.budget_lines(spark, data_dir, spread=True), tables.holdout_lines(spark, data_dir, spread=True)
+    )
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share of lines carries each class, for every probability that a run gave."""
+    return calibration.probability_calibration(
+        tables.predictions(spark, data_dir), tables.budget_lines(spark, data_dir), tables.label_catalog(spark, data_dir)
+    )
+
+
+def explain_labels(spark: SparkSession, data_dir: str, model_id: int = 12, k: int = 3) -> DataFrame:
+    """The features that made stored model ``model_id`` choose each holdout line's labels."""
+    weights = scoring.model_weights(tables.class_weights(spark, data_dir), model_id)
+    return explain.explain_labels(
+        tables.holdout_lines(spark, data_dir, spread=True), tables.label_catalog(spark, data_dir), weights, k
+    )

@@ -262,6 +262,33 @@ def file_cells(uploads: DataFrame) -> DataFrame:
     )
 
 
+def files_with_columns(uploads: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(upload_id, body): every file with ``columns`` of ``records`` added after its own.
+
+    ``records`` holds (upload_id, record_no) and text columns; a missing value
+    becomes an empty field.  All fields stay as they were sent, but blank lines
+    and the byte-order mark go.  Short records are filled up with empty fields
+    first, so that the added ones stand under their names.
+    """
+
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.rlike('[",\\r\\n]'), quoted).otherwise(value), F.lit(""))
+
+    tail = F.concat_ws(",", *(written(F.col(c)) for c in columns))
+    tails = records.groupBy("upload_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("record_no", tail.alias("tail")))).alias("tails")
+    )
+    files = uploads.select("upload_id", _records(F.col("body")).alias("r")).join(tails, "upload_id", "left")
+    head = F.get("r", F.lit(0))
+
+    def row(record: Column, i: Column) -> Column:
+        lacking = F.repeat(F.lit(","), F.greatest(F.size(_fields(head)) - F.size(_fields(record)), F.lit(0)))
+        return F.concat_ws(",", F.concat(record, lacking), F.when(i == 0, ",".join(columns)).otherwise(F.try_element_at("tails", i)))
+
+    return files.filter(F.size("r") > 0).select("upload_id", F.array_join(F.transform("r", row), "\n").alias("body"))
+
+
 def budget_revisions(uploads: DataFrame) -> DataFrame:
     """Every change of a line's total from one upload to the next that holds the line.
 

@@ -81,3 +81,16 @@ def test_missing_text_keeps_its_separator(spark):
                                "line_id long, a string, b string")
     got = {r["line_id"]: r["text"] for r in V.combine_text(df, ("a", "b")).collect()}
     assert got == {1: "Math Teacher ", 2: " reading aide", 3: " "}
+
+
+def test_large_vocabulary_is_joined_like_a_small_one(spark):
+    """One known and one unknown word stand on every line; only rare words may be shuffled."""
+    counts = spark.createDataFrame(
+        [(i, t, 1) for i in range(200) for t in ("school", "unknown", f"word{i % 50}", f"other{i}")],
+        "line_id long, term string, n int",
+    )
+    vocabulary = spark.createDataFrame([("school", 0), *((f"word{i}", i + 1) for i in range(50))], "term string, term_id int")
+    small = V.numbered_terms(counts, vocabulary, 51).select("line_id", "term", "term_id", "n")
+    large = V.numbered_terms(counts, vocabulary, 51, broadcast_terms=5).select("line_id", "term", "term_id", "n")
+    assert large.count() == 400
+    assert sorted(large.collect()) == sorted(small.collect())
