@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -250,3 +251,13 @@ def test_few_vectors_find_each_other_in_many_partitions(spark):
     finally:
         spark.conf.unset(coalesce)
     assert lists == {i: set(range(6)) - {i} for i in range(6)}
+
+
+def test_long_runs_of_token_characters_are_searched_once():
+    """The start of a web token over and over: made up, and slow if searched from every place."""
+    (rule,) = (r for r in secrets.ALL_RULES if r.kind == "web_token")
+    began = time.perf_counter()
+    assert not list(rule.compiled().finditer("eyJ" * 200_000))
+    assert time.perf_counter() - began < 2
+    token = ".".join(["eyJ" + "a" * 10] * 3)
+    assert [m.group() for m in rule.compiled().finditer(f"x {token} y")] == [token]
