@@ -32,6 +32,7 @@ MIN_WORDS = 20
 LONG_WORDS = 16  # words without a mark after which some words break a sentence by themselves
 BREAKING = 8  # one word in so many does
 BREAK_AFTER = 64  # words after which any word does
+FREQUENT = 1_000  # a span with more than one in so many of all repeated places is frequent
 
 _STOPS = np.zeros(256, dtype=bool)
 _STOPS[list(b".!?,;:")] = True
@@ -115,10 +116,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         own += "_"
     # A passage that very many documents share is counted before the shuffle.
     repeated = (
-        spans.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("last")).filter("origin < last")
+        spans.groupBy("span")
+        .agg(F.min(place).alias("origin"), F.max(place).alias("last"), F.count("*").alias("n"))
+        .filter("origin < last")
+        .select("span", "origin", "n")
+        .checkpoint()
     )
+    # Fewer than ``FREQUENT`` spans can each have so large a share of the places.  Every task knows their
+    # origins, so their places are dealt by document and don't meet in one task.
+    n_places = repeated.agg(F.sum("n")).first()[0] or 0
+    frequent = repeated.filter(F.col("n") * FREQUENT > n_places).select("span", F.col("origin").alias("known"))
+    dealt = F.when(F.col("known").isNull(), F.col("span")).otherwise(F.xxhash64("doc_id", "start"))
+    placed = spans.join(F.broadcast(frequent), "span", "left").withColumn("span", dealt)
     removed = (
-        spans.join(repeated.select("span", "origin"), "span")
+        placed.join(repeated.select("span", "origin"), "span", "left")
+        .withColumn("origin", F.coalesce("known", "origin"))
         .filter(place != F.col("origin"))
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "end")).alias(own))

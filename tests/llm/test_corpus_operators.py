@@ -174,6 +174,18 @@ def test_second_places_of_a_passage_are_cut(spark):
     assert passage[:60] not in found[6].text and prose(3)[:-9] in found[6].text and prose(4)[-50:] in found[6].text
 
 
+def test_frequent_passages_are_cut_like_rare_ones(spark, monkeypatch):
+    passage = " ".join(prose(i, 9) for i in range(60, 66))
+    other = " ".join(prose(i, 9) for i in range(70, 76))
+    texts = [f"{prose(i)} {passage} {prose(i + 100)}" for i in range(20)] + [f"{other} {prose(i)}" for i in (200, 201)]
+    results = []
+    for frequent in (1, 4, 1_000):  # none, some and all of the repeated spans
+        monkeypatch.setattr(passages, "FREQUENT", frequent)
+        results.append(sorted((r.doc_id, r.text) for r in passages.remove_repeated_passages(docs(spark, texts)).collect()))
+    assert results[0] == results[1] == results[2]
+    assert sum(passage[:60] in text for _, text in results[0]) == 1
+
+
 def test_passages_without_marks_are_cut(spark):
     plain = prose(1, 200)[:-1]
     texts = [plain, plain, f"{prose(2, 90)[:-1]} {plain} {prose(3, 50)[:-1]}", "a " * 200, "a " * 200]
