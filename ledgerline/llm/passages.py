@@ -117,9 +117,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # A passage that very many documents share is counted before the shuffle.
     repeated = (
         spans.groupBy("span")
-        .agg(F.min(place).alias("origin"), F.max(place).alias("last"), F.count("*").alias("n"))
-        .filter("origin < last")
-        .select("span", "origin", "n")
+        .agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+        .filter("n > 1")
         .checkpoint()
     )
     # Fewer than ``FREQUENT`` spans can each have so large a share of the places.  Every task knows their
