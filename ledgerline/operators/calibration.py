@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline import schema
 from ledgerline.functions.labels import load_catalog
 from ledgerline.operators.labels import CLEAN_LINE_CLASSES_SQL, with_classes
+from ledgerline.operators.layout import joined_by_shuffle
 from ledgerline.operators.metrics import gathered_probabilities
 
 GROUP = ["run_id", "class_name"]
@@ -64,26 +65,30 @@ def isotonic_shares(points: DataFrame) -> DataFrame:
     named = parts.mapInPandas(_pool_parts, kinds).checkpoint()
     blocks = named.groupBy(*GROUP, "block").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_true").alias("n_true"))
     fitted = blocks.groupBy(*GROUP).applyInPandas(_pool_blocks, "run_id long, class_name string, block double, calibrated double")
-    return named.join(fitted, [*GROUP, "block"]).drop("block")
+    return joined_by_shuffle(named).join(fitted, [*GROUP, "block"]).drop("block")
 
 
-def probability_calibration(predictions: DataFrame, lines: DataFrame, catalog_df: DataFrame) -> DataFrame:
-    """(run_id, class_name, probability, n_lines, n_true, calibrated) per distinct probability.
-
-    Counts the scored lines that ``lines`` holds and the classes of the catalog;
-    null and NaN probabilities are left out, repeated rows count once.
-    """
+def class_points(predictions: DataFrame, lines: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """(run_id, class_name, probability, n_lines, n_true): the lines given each probability, and the true ones."""
     catalog = load_catalog(catalog_df)
     names = [name for name, _, _ in catalog.classes()]
     scored = gathered_probabilities(predictions.filter(F.col("class_name").isin(names)), ("run_id",))
-    known = scored.join(with_classes(lines, catalog), schema.KEY).select(
+    known = scored.join(joined_by_shuffle(with_classes(lines, catalog)), schema.KEY).select(
         "run_id", "classes", F.explode("p").alias("class_name", "given")
     )
     # Adding zero turns -0 into 0.
-    points = known.groupBy("run_id", "class_name", (F.col("given") + F.lit(0.0)).alias("probability")).agg(
+    return known.groupBy("run_id", "class_name", (F.col("given") + F.lit(0.0)).alias("probability")).agg(
         F.count("*").alias("n_lines"), F.count_if(F.array_contains("classes", F.col("class_name"))).alias("n_true")
     )
-    return isotonic_shares(points)
+
+
+def probability_calibration(predictions: DataFrame, lines: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """(run_id, class_name, probability, n_lines, n_true, calibrated) per distinct probability.
+
+    Counts the scored lines that ``lines`` holds and the classes of the catalog;
+    null and NaN probabilities are left out, repeated rows count once.
+    """
+    return isotonic_shares(class_points(predictions, lines, catalog_df))
 
 
 # ---------------------------------------------------------------------------

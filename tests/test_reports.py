@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import DATA_ROOT, SF_SMALL, assert_same_rows, duck
 from ledgerline import schema
 from ledgerline.functions.labels import clean_labels, load_catalog
-from ledgerline.operators import calibration, drift, explain, labelled_files, restatements, scoring, spending
+from ledgerline.operators import calibration, drift, explain, labelled_files, labels, metrics, restatements, scoring, spending
 from ledgerline.plans import table_jobs
 from ledgerline.sources import tables, uploads
 
@@ -42,6 +42,17 @@ def test_drift_is_the_same_both_ways_and_null_without_values(spark):
     assert there["total"]["drift"] is None and there["total"]["missing_train"] == 1.0
 
 
+def test_lines_with_their_labels_are_never_broadcast(spark, capsys):
+    """Their files are small and hold few values, but in memory they aren't small."""
+    predictions, lines, catalog = (tables.read_table(spark, SF_SMALL, t) for t in ("predictions", "budget_lines", "label_catalog"))
+    truth = labels.with_classes(lines, load_catalog(catalog))
+    metrics.set_accuracy(predictions, truth, ("run_id",)).explain()
+    metrics.grouped_log_loss(predictions, lines, load_catalog(catalog), ("run_id",)).explain()
+    calibration.class_points(predictions, lines, catalog).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "BroadcastExchange" not in plans
+
+
 def test_calibration_of_many_parts_equals_one(spark):
     """Pooling in small batches, and then their blocks, is the same as pooling everything at once."""
     counts = [(1 + i % 4, (i * 7919 % 13 < 3 + i / 40) * (1 + i % 4)) for i in range(300)]
