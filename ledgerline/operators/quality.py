@@ -21,6 +21,8 @@ from ledgerline.functions.numeric import missing_as_null
 from ledgerline.functions.text import TOKEN_RULES, combined_text, tokens
 from ledgerline.operators import vocabulary as vocab_ops
 from ledgerline.operators.labels import CLEAN_LINE_CLASSES_SQL
+from ledgerline.operators.layout import broadcast_if_small
+from ledgerline.session import checkpoint_root
 
 MISSING = "(missing)"
 
@@ -77,11 +79,12 @@ def vocabulary_coverage(
     def terms(lines: DataFrame, *keep: str) -> DataFrame:
         return lines.select(*keep, F.inline(by_rule)).select(*keep, "tokenizer", F.explode("terms").alias("term"))
 
-    known = terms(train).distinct().withColumn("known", F.lit(True))
+    checkpoint_root(train.sparkSession)
+    known = terms(train).distinct().withColumn("known", F.lit(True)).checkpoint()
     # A line's repeats are counted before the join, so that a word of all lines moves once a line.
     counted = terms(new_lines, schema.KEY).groupBy(schema.KEY, "tokenizer", "term").agg(F.count("*").alias("n"))
     per_line = (
-        counted.join(known, ["tokenizer", "term"], "left")
+        counted.join(broadcast_if_small(known, known.count()), ["tokenizer", "term"], "left")
         .groupBy(schema.KEY, "tokenizer")
         .agg(F.sum("n").alias("t"), F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("k"))
     )

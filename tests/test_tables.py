@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import SF_MID, SF_SMALL, assert_same_rows, duck
 from ledgerline import schema
-from ledgerline.operators import features, keys, metrics, profile, scoring
+from ledgerline.operators import features, keys, metrics, profile, quality, scoring
 from ledgerline.plans import table_jobs
 from ledgerline.sources import tables as T
 from ledgerline.sources import uploads
@@ -270,3 +270,16 @@ def test_light_reads_are_not_dealt_anew(spark):
 
     plan = label_jobs.filter_by_class(spark, SF_SMALL)._jdf.queryExecution().toString()
     assert "RoundRobin" not in plan
+
+
+def test_small_sides_go_to_every_task_whatever_size_spark_expects(spark, t, capsys):
+    """Else the wide lines would be shuffled, and a word of all lines would fill one task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys.lookup_by_key(t["budget_lines"], t["predictions"]).explain()
+        assert "BroadcastHashJoin [line_id#" in capsys.readouterr().out
+        quality.vocabulary_coverage(t["budget_lines"], t["holdout_lines"]).explain()
+        assert "BroadcastHashJoin [tokenizer#" in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
