@@ -3,8 +3,9 @@
 Lines arrive as a stream; the coefficient table is static.  Each micro-batch
 is scored with the relational scorer (``operators.scoring``) and appended to
 the probability table under its own ``batch_id`` partition; nothing is
-rewritten.  A micro-batch replayed after a failure appends rows equal to the
-ones already there, and reading the table keeps one row per (line, class).
+rewritten.  The table has one row per line, with the probabilities of all
+classes.  A micro-batch replayed after a failure appends rows equal to the ones
+already there; reading the table keeps one row per line and then lists its classes.
 The query checkpoint records consumed files, so a restart neither skips nor
 repeats lines.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import schema
-from ledgerline.operators.scoring import score_with_sentinel
+from ledgerline.operators.scoring import sentinel_scores, sigmoid
 
 HOLDOUT_SCHEMA = ", ".join(
     f"{c} {'bigint' if c in (schema.KEY, schema.DISTRICT) else 'double' if c in schema.NUMERIC_COLUMNS else 'string'}"
@@ -28,8 +29,9 @@ HOLDOUT_SCHEMA = ", ".join(
 
 def score_batch(batch: DataFrame, batch_id: int, weights: DataFrame, table_path: str) -> None:
     """Score one micro-batch of lines and write it as partition ``batch_id``."""
+    scored, names = sentinel_scores(batch, weights)
     (
-        score_with_sentinel(batch, weights)
+        scored.select(schema.KEY, F.lit(names).alias("class_names"), F.transform("scores", sigmoid).alias("probabilities"))
         .withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("append")
         .partitionBy("batch_id")
@@ -86,6 +88,7 @@ def read_probabilities(spark: SparkSession, table_path: str) -> DataFrame:
     """(line_id, class_name, probability), one row per line and class."""
     return (
         spark.read.parquet(table_path)
-        .select(schema.KEY, "class_name", "probability")
-        .dropDuplicates([schema.KEY, "class_name"])
+        .groupBy(schema.KEY)
+        .agg(F.first(F.arrays_zip("class_names", "probabilities")).alias("found"))
+        .select(schema.KEY, F.inline("found").alias("class_name", "probability"))
     )

@@ -111,6 +111,8 @@ def test_stream_scoring_equals_batch_scoring(spark):
     streamed = run_holdout_scoring(spark, f"{land}/p*.parquet", weights, work, files_per_batch=1)
     expected = scoring.predict_probabilities(lines, weights)
     assert streamed.count() == expected.count()
+    # The table holds a line's probabilities side by side.
+    assert spark.read.parquet(f"{work}/probabilities").count() == lines.count()
     # Sums may run in another order per micro-batch, so compare with a tolerance.
     joined = streamed.alias("s").join(expected.alias("e"), ["line_id", "class_name"])
     assert joined.count() == expected.count()
