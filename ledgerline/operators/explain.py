@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schema
@@ -16,12 +18,12 @@ from ledgerline.operators.vocabulary import COMBINED_TEXT_SQL_EXPR, WORDS_PATTER
 SAME = 9  # decimals in which contributions must differ to be ranked apart
 
 
-def best_two(lines: DataFrame, catalog_df: DataFrame, weights: DataFrame) -> DataFrame:
-    """(line_id, picks): per label group the two values with the highest scores.
+def best_two(lines: DataFrame, catalog_df: DataFrame, weights: DataFrame, keep: Sequence[str] = (schema.KEY,)) -> DataFrame:
+    """``keep`` columns and ``picks``: per label group the two values with the highest scores.
 
     Ties go to the smaller ``class_id``; a class without weights scores 0.
     """
-    scored, names = sentinel_scores(lines, weights)
+    scored, names = sentinel_scores(lines, weights, keep)
     place = {name: i for i, name in enumerate(names)}
 
     def pick(group, values):
@@ -42,18 +44,7 @@ def best_two(lines: DataFrame, catalog_df: DataFrame, weights: DataFrame) -> Dat
         return F.struct(F.lit(group).alias("label_group"), F.get(ranked, F.lit(0)).alias("best"), F.get(ranked, F.lit(1)).alias("next"))
 
     picks = [pick(group, values) for group, values in group_values(catalog_df).items() if values]
-    return scored.select(schema.KEY, F.array(*picks).alias("picks"))
-
-
-def feature_values(lines: DataFrame) -> DataFrame:
-    """(line_id, feature, n): the counts of each line's words, and its numbers.
-
-    A word spelled like a number column is left out, as it has no weight.
-    """
-    numbers = [F.struct(F.lit(c).alias("feature"), fill_sentinel(F.col(c)).alias("n")) for c in schema.NUMERIC_COLUMNS]
-    words = F.filter(tokens(combined_text()), lambda t: ~t.isin(list(schema.NUMERIC_COLUMNS)))
-    counted = F.transform(words, lambda t: F.struct(t.alias("feature"), F.lit(1.0).alias("n")))
-    return lines.select(schema.KEY, F.inline(F.concat(F.array(*numbers), counted))).groupBy(schema.KEY, "feature").agg(F.sum("n").alias("n"))
+    return scored.select(*keep, F.array(*picks).alias("picks"))
 
 
 def explain_labels(lines: DataFrame, catalog_df: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame:
@@ -67,32 +58,52 @@ def explain_labels(lines: DataFrame, catalog_df: DataFrame, weights: DataFrame,
     by_feature = coefficients.groupBy("feature").agg(
         F.map_from_entries(F.collect_list(F.struct("class_name", F.col("weight").cast("double")))).alias("of")
     )
-    # One text shuffle by line serves the word counts, the join and the ranking.
-    placed = lines.select(schema.KEY, *schema.NUMERIC_COLUMNS, *schema.TEXT_COLUMNS).repartition(schema.KEY)
-    weighed = feature_values(placed).join(broadcast_if_small(by_feature, coefficients.count()), "feature")
+    numbers = F.array(*(F.struct(F.lit(c).alias("feature"), fill_sentinel(F.col(c)).alias("n")) for c in schema.NUMERIC_COLUMNS))
+    # A word spelled like a number column has no weight.
+    words = F.filter(tokens(combined_text()), lambda t: ~t.isin(list(schema.NUMERIC_COLUMNS)))
+    read = lines.withColumns({"own_numbers": numbers, "own_words": words})
+    # Lines are placed once, with their picks, before they are spread out into features.
+    placed = best_two(read, catalog_df, weights, (schema.KEY, "own_numbers", "own_words")).repartition(schema.KEY)
 
-    def part(pick):
+    def counted(word):
+        times = F.size(F.filter("own_words", lambda other: other == word)).cast("double")
+        return F.struct(word.alias("feature"), times.alias("n"))
+
+    features = F.concat("own_numbers", F.transform(F.array_distinct("own_words"), counted))
+    each = placed.select(schema.KEY, "picks", F.posexplode(features).alias("place", "f")).select(schema.KEY, "picks", "place", "f.*")
+    weighed = each.join(broadcast_if_small(by_feature, coefficients.count()), "feature", "left")
+
+    def contribution(pick):
         def share(value):
             return F.col("n") * F.coalesce(F.try_element_at("of", value["class_name"]), F.lit(0.0))
 
-        return F.struct(
-            pick["label_group"].alias("label_group"),
-            pick["best"]["value"].alias("label_value"),
-            pick["next"]["value"].alias("next_value"),
-            (share(pick["best"]) - share(pick["next"])).alias("contribution"),
-        )
+        return share(pick["best"]) - share(pick["next"])
 
-    parts = weighed.join(best_two(lines, catalog_df, weights), schema.KEY).select(
-        schema.KEY, "feature", F.inline(F.transform("picks", part))
+    # The picks travel with a line's first feature only.
+    parts = weighed.select(
+        schema.KEY, F.when(F.col("place") == 0, F.col("picks")).alias("picks"), "feature", F.transform("picks", contribution).alias("parts")
     )
-    order = Window.partitionBy(schema.KEY, "label_group").orderBy(F.round("contribution", SAME).desc(), "feature")
-    return (
-        parts.filter("contribution > 0")
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= k)
-        .select(schema.KEY, "label_group", "rank", "label_value", "next_value", "feature", "contribution")
+    by_line = parts.groupBy(schema.KEY).agg(
+        F.first("picks", ignorenulls=True).alias("picks"), F.collect_list(F.struct("feature", "parts")).alias("found")
     )
 
+    def best(pick, i):
+        sized = F.transform("found", lambda f: F.struct(-F.round(F.get(f["parts"], i), SAME), f["feature"], F.get(f["parts"], i).alias("contribution")))
+        ranked = F.slice(F.sort_array(F.filter(sized, lambda f: f["contribution"] > 0)), 1, k)
+        return F.transform(
+            ranked,
+            lambda f, place: F.struct(
+                pick["label_group"].alias("label_group"),
+                (place + 1).alias("rank"),
+                pick["best"]["value"].alias("label_value"),
+                pick["next"]["value"].alias("next_value"),
+                f["feature"].alias("feature"),
+                f["contribution"].alias("contribution"),
+            ),
+        )
+
+    return by_line.select(schema.KEY, F.inline(F.flatten(F.transform("picks", best))))
+
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), with model 12 and three features a label.

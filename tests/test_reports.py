@@ -42,6 +42,13 @@ def test_drift_is_the_same_both_ways_and_null_without_values(spark):
     assert there["total"]["drift"] is None and there["total"]["missing_train"] == 1.0
 
 
+def test_explaining_labels_moves_lines_once(spark, capsys):
+    """Ranking in a window would sort a row for every feature and label of a line."""
+    table_jobs.explain_labels(spark, SF_SMALL).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(line_id#") == 1 and "Window" not in plan
+
+
 def test_lines_with_their_labels_are_never_broadcast(spark, capsys):
     """Their files are small and hold few values, but in memory they aren't small."""
     predictions, lines, catalog = (tables.read_table(spark, SF_SMALL, t) for t in ("predictions", "budget_lines", "label_catalog"))
