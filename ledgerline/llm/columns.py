@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from ledgerline.llm.words import text_blocks
 
 
+def add_by_block(batches: Iterable[pa.RecordBatch], name: str, arrow: pa.DataType, values: Callable) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with the column ``name``, one batch for each block of texts.
+
+    Rows carry their whole texts, so larger batches would take memory for all of
+    these on both sides of the way back to Spark.
+    """
+    for batch in batches:
+        for first, end, data, bounds in text_blocks(batch.column("text")):
+            found = values(data, bounds)
+            column = found if isinstance(found, pa.Array) else pa.array(found, arrow)
+            yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, column], names=[*batch.schema.names, name])
+
+
 def with_text_column(
     docs: DataFrame, name: str, kind: T.DataType, values: Callable[[np.ndarray, np.ndarray], list | np.ndarray | pa.Array]
 ) -> DataFrame:
@@ -26,10 +39,6 @@ def with_text_column(
     arrow = to_arrow_type(kind)
 
     def scan(batches):
-        for batch in batches:
-            found = [values(data, bounds) for _, _, data, bounds in text_blocks(batch.column("text"))]
-            found = [v if isinstance(v, pa.Array) else pa.array(v, arrow) for v in found]
-            column = pa.concat_arrays(found or [pa.array([], arrow)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
+        yield from add_by_block(batches, name, arrow, values)
 
     return docs.mapInArrow(scan, T.StructType([*docs.schema.fields, T.StructField(name, kind)]))

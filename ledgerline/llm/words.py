@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000  # arrays made from a block take up to 30 times as much
 
 BASE = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
