@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schema
+from ledgerline.functions.numeric import fill_value
 from ledgerline.operators.features import FeatureState, fit_features
 
 
@@ -85,6 +86,17 @@ class FeatureRowsModel(Model, _SavedStage):
         self.state = state
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        words = self.state.terms_of_line()
+        if words is not None:
+            means = self.state.means
+            numbers = [fill_value(F.col(c), m) for c, m in means.items()]
+            counted = dataset.select(schema.KEY, F.array(*numbers).alias("numbers"), words.alias("w"))
+            places = F.array(*[F.lit(i) for i in range(len(means))])
+            return counted.select(
+                schema.KEY,
+                F.concat(places, F.transform("w.terms", lambda i: i + F.lit(len(means)))).alias("positions"),
+                F.concat("numbers", "w.counts").alias("values"),
+            )
         cells = F.sort_array(F.collect_list(F.struct("position", "value")))
         packed = self.state.sparse_rows(dataset).groupBy(schema.KEY).agg(cells.alias("cells"))
         return packed.select(

@@ -208,6 +208,24 @@ def test_saved_feature_pipeline_matches_feature_rows(t, scratch_dir):
         stage.save(scratch_dir + "/unnamed")
 
 
+def test_words_are_counted_without_a_shuffle(spark, capsys, monkeypatch):
+    from ledgerline.operators.stages import FeatureRowsModel
+
+    texts = [(1, "b a, B"), (2, None), (3, "unknown"), (4, "a word unknown")]
+    lines = spark.createDataFrame([(i, t and t.replace("a", "aa").replace("b", "bb").replace("B", "BB")) for i, t in texts], "line_id long, text_1 string")
+    lines = lines.selectExpr("*", "double(line_id) AS fte", "double(NULL) AS total")
+    vocabulary = spark.createDataFrame([("aa", 0), ("bb", 1), ("word", 2)], "term string, term_id int")
+    state = features.FeatureState({"fte": 1.0, "total": 5.0}, vocabulary, 3, ("text_1",))
+    packed = FeatureRowsModel(state).transform(lines)
+    packed.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found = {r["line_id"]: (r["positions"], r["values"]) for r in packed.collect()}
+    assert found[1] == ([0, 1, 2, 3], [1.0, 5.0, 1.0, 2.0])
+    assert found[2] == ([0, 1], [2.0, 5.0]) and found[3] == ([0, 1], [3.0, 5.0])
+    monkeypatch.setattr(features, "BROADCAST_ROW_LIMIT", 2)
+    assert {r["line_id"]: (r["positions"], r["values"]) for r in FeatureRowsModel(state).transform(lines).collect()} == found
+
+
 def test_quality_reports_match_sql(spark):
     from ledgerline.operators import quality
 
