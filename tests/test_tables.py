@@ -208,6 +208,14 @@ def test_saved_feature_pipeline_matches_feature_rows(t, scratch_dir):
         stage.save(scratch_dir + "/unnamed")
 
 
+def test_means_do_not_depend_on_the_order_of_lines(spark):
+    values = [1e9 / 7, 0.1, -3.7, 1e-3, float("nan"), None, 1 / 3] * 50
+    exact = math.fsum(v for v in values if v is not None and v == v) / 250
+    for parts in (1, 3, 7):
+        lines = spark.createDataFrame([(v, None) for v in sorted(values, key=lambda v: hash((v, parts)))], "fte double, total double")
+        assert features.fit_means(lines.repartition(parts)) == {"fte": exact, "total": None}
+
+
 def test_words_are_counted_without_a_shuffle(spark, capsys, monkeypatch):
     from ledgerline.operators.stages import FeatureRowsModel
 
